@@ -170,12 +170,14 @@ def column_expr(column: str, codes: list[int] | None = None) -> Column:
     return expr.cast(COLUMN_TYPES[column]).alias(column)
 
 
-LINEAGE = (
-    F.col("trade_date"),
-    F.col("path").alias("source_file"),
-    F.col("block_no"),
-    F.col("msg_no"),
-)
+def lineage() -> list[Column]:
+    """Where each message came from: trade_date, source_file, block_no, msg_no."""
+    return [
+        F.col("trade_date"),
+        F.col("path").alias("source_file"),
+        F.col("block_no"),
+        F.col("msg_no"),
+    ]
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
@@ -186,14 +188,14 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     """
     valid = _hexed(valid_messages(raw))
     cols = [column_expr(name) for name, _ in MESSAGE_COLUMNS if name != "msg_type"]
-    return valid.select(F.col("msg_type"), *cols, *LINEAGE)
+    return valid.select(F.col("msg_type"), *cols, *lineage())
 
 
 def project(raw: DataFrame, names: list[str], columns: list[str], with_type: bool = True) -> DataFrame:
     """Valid messages of the named types with lineage and the given message columns."""
     codes = [TYPE_CODES[n] for n in names]
     valid = _hexed(valid_messages(raw.where(F.col("type_code").isin(codes))))
-    head = [F.col("trade_date"), F.col("path").alias("source_file"), F.col("block_no"), F.col("msg_no")]
+    head = lineage()
     if with_type:
         head.append(F.col("msg_type"))
     return valid.select(*head, *[column_expr(c, codes) for c in columns])

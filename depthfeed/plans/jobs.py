@@ -19,6 +19,7 @@ from depthfeed.plans import backfill as bf
 from depthfeed.plans import convert, housekeeping, workspace
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import captures, tables
+from depthfeed.streaming import ingest
 
 BACKFILL_START = "2024-01-01"
 BACKFILL_END = "2024-03-31"
@@ -352,8 +353,49 @@ def session_milestones(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_milestones(_decode(spark, folder).projection("system_events"))
 
 
+# Streams over the landing zone. Each runs until the files present are done.
+
+def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.listing_stream(spark, folder)
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run = workspace.run_dir(spark, "ingest")
+    query = ingest.ingest_stream(
+        _stream_source(spark, folder), f"{run}/messages", f"{run}/ledger", f"{run}/work",
+        f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return ingest.ingested_captures(spark, f"{run}/ledger")
+
+
+def stream_trade_volume(spark: SparkSession, folder: str) -> DataFrame:
+    run = workspace.run_dir(spark, "trade-volume")
+    query = ingest.stream_trade_volume(_stream_source(spark, folder), f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    return ingest.latest_trade_volume(spark, f"{run}/out")
+
+
+def stream_halt_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    run = workspace.run_dir(spark, "halt-alerts")
+    query = ingest.stream_halt_alerts(_stream_source(spark, folder), f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    return ingest.read_partitioned_output(
+        spark, f"{run}/out",
+        "source_file string, block_no bigint, msg_no int, symbol string, timestamp bigint, "
+        "kind string, state string, reason string",
+    )
+
+
+def stream_capture_stats(spark: SparkSession, folder: str) -> DataFrame:
+    run = workspace.run_dir(spark, "capture-stats")
+    query = ingest.stream_capture_stats(_stream_source(spark, folder), f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    return ingest.daily_capture_stats(spark, f"{run}/out")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "F", "activity", "book", "messages", "sessions",
     "trading", "packet_ops", "bf", "convert", "housekeeping", "workspace", "CaptureDecode",
-    "captures", "tables", "BACKFILL_START", "BACKFILL_END",
+    "captures", "tables", "ingest", "BACKFILL_START", "BACKFILL_END",
 )]
