@@ -106,11 +106,3 @@ SELECT f.path, g.copies, g.first_path
 FROM capture_files f JOIN g ON f.length = g.length AND f.content = g.content
 """
 
-
-LIST_CAPTURES_SQL = """
-SELECT path, CAST(strptime(substr(name, 1, 8), '%Y%m%d') AS DATE) AS trade_date, length
-FROM (SELECT *, regexp_extract(path, '[^/]*$', 0) AS name FROM capture_files)
-WHERE name LIKE '%.pcap.gz' AND regexp_matches(name, '^[0-9]{8}')
-  AND try_strptime(substr(name, 1, 8), '%Y%m%d') IS NOT NULL
-  AND strftime(try_strptime(substr(name, 1, 8), '%Y%m%d'), '%Y%m%d') = substr(name, 1, 8)
-"""
