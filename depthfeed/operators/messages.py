@@ -6,18 +6,23 @@ next message starts ``2 + length`` bytes on. At most ``message_count``
 messages are read, and the walk stops early, keeping what it has, when fewer
 than 3 bytes remain, a length is 0, or a message would run past the frame.
 
-The walk is one ``aggregate`` over ``sequence(1, message_count)`` that carries
-only a byte cursor and the offsets found, then ``posexplode`` turns the
-offsets into rows. Message types and payload fields are plain column
-expressions generated from ``depthfeed.functions.layouts``.
+Finding where each message starts is the one sequential step (each offset
+depends on the length before it); it runs as a small Arrow-batched helper
+(``depthfeed.functions.walk``) and ``posexplode`` turns the offsets into rows.
+Message types and payload fields are plain column expressions generated from
+``depthfeed.functions.layouts``.
 """
 
 from __future__ import annotations
 
+import functools
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthfeed.functions import binary
+from depthfeed.functions import binary, walk
 from depthfeed.functions.layouts import (
     COLUMN_TYPES,
     FRAME_MESSAGES_OFFSET,
@@ -29,36 +34,27 @@ from depthfeed.functions.layouts import (
     Field,
 )
 
-# The walk as SQL: `frame` and `message_count` are columns of the row.
-_WALK = f"""
-aggregate(
-  sequence(1, message_count),
-  named_struct('pos', {FRAME_MESSAGES_OFFSET}, 'done', false, 'offsets', cast(array() as array<int>)),
-  (acc, i) -> CASE
-    WHEN acc.done THEN acc
-    WHEN length(frame) - acc.pos < 3
-      OR {{len}} = 0
-      OR acc.pos + 2 + {{len}} > length(frame)
-      THEN named_struct('pos', acc.pos, 'done', true, 'offsets', acc.offsets)
-    ELSE named_struct('pos', acc.pos + 2 + {{len}}, 'done', false,
-                      'offsets', array_append(acc.offsets, acc.pos))
-  END,
-  acc -> acc.offsets
-)
-"""
-# u16 little-endian at the cursor, from two one-byte substrings.
-_LEN_AT_CURSOR = (
-    "cast(conv(hex(concat(substring(frame, acc.pos + 2, 1), substring(frame, acc.pos + 1, 1))),"
-    " 16, 10) as int)"
-)
-WALK_SQL = _WALK.replace("{len}", _LEN_AT_CURSOR)
+# Task-side code travels with the function instead of relying on executors
+# being able to import this package.
+cloudpickle.register_pickle_by_value(walk)
 
+@functools.cache
+def _walk_udf():
+    walk_start = FRAME_MESSAGES_OFFSET
 
-def message_offsets(frame_with_count: DataFrame) -> Column:
-    """Offsets of the messages read from each frame, as array<int>."""
-    return F.when(F.col("message_count") > 0, F.expr(WALK_SQL)).otherwise(
-        F.array().cast("array<int>")
-    )
+    @F.pandas_udf("array<int>")
+    def message_walk(frames: pd.Series, counts: pd.Series) -> pd.Series:
+        return walk.offsets_batch(frames, counts, walk_start)
+
+    return message_walk
+
+
+def message_offsets(frame: Column, message_count: Column) -> Column:
+    """Offsets of the messages read from each frame, as array<int>.
+
+    A frame with a NULL or non-positive count gives an empty array.
+    """
+    return _walk_udf()(frame, message_count)
 
 
 def explode_messages(frames: DataFrame) -> DataFrame:
@@ -68,7 +64,8 @@ def explode_messages(frames: DataFrame) -> DataFrame:
     msg_no, type_code, payload_length, payload.
     """
     walked = frames.select(
-        "path", "trade_date", "block_no", "frame", message_offsets(frames).alias("offsets")
+        "path", "trade_date", "block_no", "frame",
+        message_offsets(F.col("frame"), F.col("message_count")).alias("offsets"),
     )
     exploded = walked.select(
         "path", "trade_date", "block_no", "frame",
