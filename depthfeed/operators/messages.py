@@ -46,7 +46,9 @@ def _walk_udf():
     def message_walk(frames: pd.Series, counts: pd.Series) -> pd.Series:
         return walk.offsets_batch(frames, counts, walk_start)
 
-    return message_walk
+    # Marked non-deterministic only so that the optimizer evaluates it once per
+    # frame instead of copying it into the filter it infers for posexplode.
+    return message_walk.asNondeterministic()
 
 
 def message_offsets(frame: Column, message_count: Column) -> Column:
@@ -150,18 +152,28 @@ def _hexed(df: DataFrame) -> DataFrame:
 
 
 def column_expr(column: str, codes: list[int] | None = None) -> Column:
-    """The value of one message-table column, NULL for types that don't fill it."""
+    """The value of one message-table column, NULL for types that don't fill it.
+
+    Types that read the column the same way (same kind and offset) share one
+    branch, which keeps the generated code of the whole decode small.
+    """
     payload, hexed, code = F.col("payload"), F.col("_hex"), F.col("type_code")
-    expr = None
-    for type_code, fields in LAYOUTS.items():
+    branches: dict[tuple, list[int]] = {}
+    fields: dict[tuple, Field] = {}
+    for type_code, layout in LAYOUTS.items():
         if codes is not None and type_code not in codes:
             continue
-        for field in fields:
+        for field in layout:
             if field.column != column:
                 continue
-            value = _field_expr(field, payload, hexed)
-            cond = code == F.lit(type_code)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+            signature = (field.kind, field.offset, repr(field.value))
+            branches.setdefault(signature, []).append(type_code)
+            fields[signature] = field
+    expr = None
+    for signature, type_codes in branches.items():
+        value = _field_expr(fields[signature], payload, hexed)
+        cond = code == F.lit(type_codes[0]) if len(type_codes) == 1 else code.isin(type_codes)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     if expr is None:
         return F.lit(None).cast(COLUMN_TYPES[column]).alias(column)
     return expr.cast(COLUMN_TYPES[column]).alias(column)
