@@ -20,9 +20,10 @@ def scan_blocks(captures: DataFrame, bodies: bool = True) -> DataFrame:
     bytes, as a binary-file listing gives them) or ``uri`` (a location that the
     tasks open and stream themselves, so bytes never pass through a shuffle).
 
-    Result: path, trade_date, block_no, block_type, body, scan_status, error.
-    Block rows have NULL scan_status; the last row of each capture has NULL
-    block_type and body and its scan_status is ok, truncated or failed.
+    Result: path, trade_date, block_no, block_type, body, scan_status, error,
+    packet_count. Block rows have NULL scan_status; the last row of each
+    capture has NULL block_type and body, its scan_status is ok, truncated or
+    failed, and packet_count is the number of blocks that carry a frame.
 
     With ``bodies=False`` only the status rows are returned; the captures are
     still inflated and checked end to end, but no block leaves the task.
@@ -46,13 +47,14 @@ def scan_blocks(captures: DataFrame, bodies: bool = True) -> DataFrame:
 
 
 def scan_status(blocks: DataFrame) -> DataFrame:
-    """One row per capture: path, trade_date, scan_status, error, block_count."""
+    """One row per capture: path, trade_date, scan_status, error, block_count, packet_count."""
     return blocks.where(F.col("scan_status").isNotNull()).select(
         "path",
         "trade_date",
         "scan_status",
         "error",
         F.col("block_no").alias("block_count"),
+        "packet_count",
     )
 
 

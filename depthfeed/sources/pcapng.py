@@ -7,7 +7,7 @@ members, one after another), cut into blocks and returned as Arrow batches.
 Everything downstream of the blocks is Spark expressions.
 
 Each capture yields its blocks in file order, block_no counting from 0, and
-then one status row without a body:
+then one status row without a body, which also counts the packet blocks:
 
 * ``ok`` - the inflated stream ended exactly at a block boundary
 * ``truncated`` - it ended inside a block, a block length was under 12, or
@@ -54,14 +54,18 @@ BLOCK_SCHEMA = pa.schema(
         ("body", pa.binary()),
         ("scan_status", pa.string()),
         ("error", pa.string()),
+        ("packet_count", pa.int64()),
     ]
 )
 
 BLOCK_DDL = (
     "path string, trade_date date, block_no bigint, block_type bigint, body binary, "
-    "scan_status string, error string"
+    "scan_status string, error string, packet_count bigint"
 )
 
+ENHANCED_PACKET_BLOCK = 6
+SIMPLE_PACKET_BLOCK = 3
+
 _HEADER = "<II"
 
 
@@ -160,32 +164,54 @@ def _blocks(chunks):
     yield ("end", status, None)
 
 
+def carries_frame(block_type: int, body: bytes) -> bool:
+    """Whether a block holds a network frame: the packets a capture is said to have.
+
+    An enhanced packet block needs a 20-byte header and a captured length
+    that fits its body; a simple packet block needs at least 8 bytes.
+    """
+    if block_type == ENHANCED_PACKET_BLOCK:
+        return len(body) >= 20 and 20 + struct.unpack_from("<I", body, 12)[0] <= len(body)
+    if block_type == SIMPLE_PACKET_BLOCK:
+        return len(body) >= 8
+    return False
+
+
 def _scan_capture(open_chunks, bodies=True):
-    """Yield (block_no, block_type, body, status, error) rows for one capture.
+    """Yield (block_no, block_type, body, status, error, packet_count) rows for one capture.
 
-    ``open_chunks()`` returns a fresh iterator over the compressed bytes. With
-    ``bodies=False`` only the status row is produced, in one streaming pass.
+    Block rows come first; the status row ends the capture and carries the
+    number of packet blocks. ``open_chunks()`` returns a fresh iterator over
+    the compressed bytes. With ``bodies=False`` only the status row is
+    produced, in one streaming pass.
     """
     if not bodies:
         count = 0
+        packets = 0
         for event in _blocks(open_chunks()):
             if event[0] == "end":
                 _, status, error = event
-                yield (0 if status == "failed" else count, None, None, status, error)
+                if status == "failed":
+                    yield (0, None, None, status, error, 0)
+                else:
+                    yield (count, None, None, status, error, packets)
                 return
             count += 1
+            packets += carries_frame(event[1], event[2])
     pending = []
     held = 0
+    packets = 0
     for event in _blocks(open_chunks()):
         if event[0] == "end":
             _, status, error = event
             if status == "failed":
-                yield (0, None, None, status, error)
+                yield (0, None, None, status, error, 0)
                 return
             yield from pending
-            yield (len(pending), None, None, status, None)
+            yield (len(pending), None, None, status, None, packets)
             return
-        pending.append((len(pending), event[1], event[2], None, None))
+        pending.append((len(pending), event[1], event[2], None, None, None))
+        packets += carries_frame(event[1], event[2])
         held += len(event[2])
         if held > BUFFER_LIMIT:
             break
@@ -196,14 +222,16 @@ def _scan_capture(open_chunks, bodies=True):
         if event[0] == "end":
             verdict = event
     if verdict[1] == "failed":
-        yield (0, None, None, "failed", verdict[2])
+        yield (0, None, None, "failed", verdict[2], 0)
         return
     block_no = 0
+    packets = 0
     for event in _blocks(open_chunks()):
         if event[0] == "end":
-            yield (block_no, None, None, event[1], None)
+            yield (block_no, None, None, event[1], None, packets)
             return
-        yield (block_no, event[1], event[2], None, None)
+        yield (block_no, event[1], event[2], None, None, None)
+        packets += carries_frame(event[1], event[2])
         block_no += 1
 
 
@@ -265,7 +293,7 @@ def scan_arrow_batches(batches, content_column="content", uri_column=None, bodie
                 contents = batch.column(content_column)
                 sources = [_content_chunks(contents[i].as_py() or b"") for i in range(len(paths))]
             for path, day, source in zip(paths, dates, sources):
-                for block_no, block_type, body, status, error in _scan_capture(source, bodies):
-                    yield (path, day, block_no, block_type, body, status, error)
+                for block_no, block_type, body, status, error, packets in _scan_capture(source, bodies):
+                    yield (path, day, block_no, block_type, body, status, error, packets)
 
     return _batches(rows())
