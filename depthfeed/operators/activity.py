@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,6 +11,16 @@ from depthfeed.operators import ordered, packets
 NS_PER_SECOND = 1_000_000_000
 
 
+def floor_div(column: str, divisor: int) -> Column:
+    """Exact floor(column / divisor) of a BIGINT column for a positive divisor.
+
+    Integer division only, so no value can overflow or lose precision.
+    """
+    c = f"`{column}`"
+    d = int(divisor)
+    return F.expr(f"CASE WHEN {c} >= 0 THEN {c} div {d} ELSE -((-({c} + 1)) div {d}) - 1 END")
+
+
 def message_mix(messages: DataFrame) -> DataFrame:
     """Per (trade_date, msg_type): messages and distinct symbols ('' included)."""
     return messages.groupBy("trade_date", "msg_type").agg(
@@ -21,11 +31,12 @@ def message_mix(messages: DataFrame) -> DataFrame:
 
 def peak_message_rate(messages: DataFrame) -> DataFrame:
     """Per day, the busiest whole second (ties: earliest), its count and the day total."""
-    ts = F.col("timestamp")
-    per_second = messages.select(
-        "trade_date", ((ts - F.pmod(ts, F.lit(NS_PER_SECOND))) / F.lit(NS_PER_SECOND))
-        .cast("bigint").alias("second")
-    ).groupBy("trade_date", "second").agg(F.count("*").alias("n"))
+    second = floor_div("timestamp", NS_PER_SECOND)
+    per_second = (
+        messages.select("trade_date", second.alias("second"))
+        .groupBy("trade_date", "second")
+        .agg(F.count("*").alias("n"))
+    )
     best = F.min_by(F.struct("second", "n"), F.struct((-F.col("n")).alias("neg"), F.col("second")))
     return per_second.groupBy("trade_date").agg(
         best.alias("best"), F.sum("n").cast("bigint").alias("messages")
@@ -64,7 +75,7 @@ def distinct_symbols_approx(messages: DataFrame, lg_k: int = 14) -> DataFrame:
     """
     tagged = F.concat(F.lit("#"), F.col("symbol"))
     return messages.groupBy("trade_date", "msg_type").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("bigint").alias("symbols")
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k))).cast("bigint").alias("symbols")
     )
 
 
