@@ -48,6 +48,20 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where("quarantined").select("path", "kind", "health", "reason")
 
 
+def validate_and_quarantine(files: DataFrame, validated_path: str, quarantine_path: str) -> DataFrame:
+    """Validate every file once, keep the result, and write the quarantine table.
+
+    The validation (which inflates every capture) is written to
+    ``validated_path``; the quarantine table at ``quarantine_path`` is cut from
+    that copy, so no capture is read twice. Returns the validation read back.
+    """
+    spark = files.sparkSession
+    validate_captures(files).write.mode("overwrite").parquet(validated_path)
+    validated = spark.read.parquet(validated_path)
+    quarantine(validated).write.mode("overwrite").parquet(quarantine_path)
+    return validated
+
+
 def late_captures(files: DataFrame, hours: float = 24.0) -> DataFrame:
     """Captures that landed more than ``hours`` after their trade day ended.
 

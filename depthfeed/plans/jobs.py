@@ -135,7 +135,11 @@ def publish_days(spark: SparkSession, folder: str) -> DataFrame:
 # Archive housekeeping.
 
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return housekeeping.validate_captures(tables.capture_files(spark, folder)).drop("reason")
+    """Every stored file classified; the quarantine table is written beside it."""
+    run = workspace.run_dir(spark, "validate")
+    return housekeeping.validate_and_quarantine(
+        tables.capture_files(spark, folder), f"{run}/validated", f"{run}/quarantine"
+    ).drop("reason")
 
 
 def late_captures(spark: SparkSession, folder: str) -> DataFrame:
