@@ -52,6 +52,11 @@ def u32_at(b: Column, offset: int | Column) -> Column:
     return uint_at(b, offset, 4)
 
 
+def i64_at(b: Column, offset: int | Column) -> Column:
+    """Signed little-endian 64-bit integer as BIGINT."""
+    return F.conv(F.hex(_bytes_msb_first(b, offset, 8)), 16, -10).cast("bigint")
+
+
 def u8_at(b: Column, offset: int | Column) -> Column:
     return F.conv(F.hex(b.substr(_offset(offset, 0), F.lit(1))), 16, 10).cast("smallint")
 

@@ -174,6 +174,8 @@ MESSAGE_SCHEMA = T.StructType(
 FRAME_PROTOCOL_OFFSET = 44
 FRAME_COUNT_OFFSET = 56
 FRAME_MESSAGES_OFFSET = 82
+# Sequence number of the frame's first message (i64) in the transport header.
+FRAME_SEQUENCE_OFFSET = 66
 FEED_PROTOCOL = 0x8004
 MIN_FRAME_LENGTH = 85
 

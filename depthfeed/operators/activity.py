@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from depthfeed.functions import binary
+from depthfeed.functions.layouts import FRAME_SEQUENCE_OFFSET
 from depthfeed.operators import ordered, packets
 
 NS_PER_SECOND = 1_000_000_000
@@ -168,3 +170,38 @@ def duplicate_packets(blocks: DataFrame) -> DataFrame:
     return per_file.where(F.col("scan_status") != "failed").select(
         "path", "frames", "duplicate_frames"
     )
+
+
+def sequence_gaps(feed_frames: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOCKS) -> DataFrame:
+    """Feed frames whose first sequence number does not follow the previous frame's.
+
+    Each frame's transport header names the sequence number of its first
+    message; the next frame of the capture should start at that number plus
+    the frame's message count. Per capture in arrival order, a frame starting
+    later is a 'gap' (missing = the messages skipped) and one starting earlier
+    is a 'repeat' (a retransmission or a reset). The first frame of a capture
+    has nothing to follow.
+    Columns: path, block_no, first_seq, expected_seq, kind, missing.
+    """
+    frames = feed_frames.select(
+        "path", "block_no", F.lit(0).alias("msg_no"),
+        binary.i64_at(F.col("frame"), FRAME_SEQUENCE_OFFSET).alias("first_seq"),
+        F.col("message_count").cast("bigint").alias("message_count"),
+    )
+    with_prev = ordered.neighbour_row(
+        frames, ["path"], ["first_seq", "message_count"], "previous", chunk_blocks
+    )
+    expected = F.try_add(F.col("prev_first_seq"), F.col("prev_message_count"))
+    kind = (
+        F.when(F.col("first_seq") > F.col("expected_seq"), F.lit("gap"))
+        .when(F.col("first_seq") < F.col("expected_seq"), F.lit("repeat"))
+    )
+    return (
+        with_prev.select("path", "block_no", "first_seq", expected.alias("expected_seq"))
+        .where(F.col("expected_seq").isNotNull() & (F.col("first_seq") != F.col("expected_seq")))
+        .select(
+            "path", "block_no", "first_seq", "expected_seq", kind.alias("kind"),
+            F.when(kind == "gap", F.try_subtract(F.col("first_seq"), F.col("expected_seq")))
+            .alias("missing"),
+        )
+    )

@@ -296,6 +296,10 @@ def out_of_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return activity.out_of_order_messages(_decode(spark, folder).messages)
 
 
+def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.sequence_gaps(_decode(spark, folder).feed_frames)
+
+
 def duplicate_packets(spark: SparkSession, folder: str) -> DataFrame:
     return activity.duplicate_packets(_decode(spark, folder).blocks)
 

@@ -316,3 +316,34 @@ def test_approximate_queries_within_bounds(spark, case):
                 assert (day, symbol) not in got
     for (day, symbol), v in got.items():
         assert abs(v["messages"] - counts[day][symbol]) <= 0.005 * sum(counts[day].values())
+
+
+def test_sequence_gaps(spark, case, data_dir):
+    import struct
+
+    folder, _ = case
+    table = pq.read_table(os.path.join(folder, "capture_files.parquet"), columns=["path", "content"])
+    want = {}
+    for path, content in zip(table.column("path").to_pylist(), table.column("content").to_pylist()):
+        if bruteforce.trade_day(path) is None:
+            continue
+        blocks, status, _ = bruteforce.blocks(content or b"")
+        if status == "failed":
+            continue
+        previous = None
+        for block_no, (kind, body) in enumerate(blocks):
+            frame = bruteforce.frame_of(kind, body)
+            if frame is None or bruteforce.messages_of(frame) is None:
+                continue
+            count = struct.unpack_from("<H", frame, 56)[0]
+            seq = struct.unpack_from("<q", frame, 66)[0]
+            if previous is not None:
+                expected = previous[0] + previous[1]
+                if seq != expected:
+                    want[(path, block_no)] = {
+                        "first_seq": seq, "expected_seq": expected,
+                        "kind": "gap" if seq > expected else "repeat",
+                        "missing": seq - expected if seq > expected else None,
+                    }
+            previous = (seq, count)
+    _assert_tables(_collect(jobs.sequence_gaps(spark, folder), ["path", "block_no"]), want)
