@@ -173,32 +173,32 @@ def duplicate_packets(blocks: DataFrame) -> DataFrame:
 
 
 def sequence_gaps(feed_frames: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOCKS) -> DataFrame:
-    """Feed frames whose first sequence number does not follow the previous frame's.
+    """Feed frames whose first sequence number breaks the capture's run.
 
     Each frame's transport header names the sequence number of its first
-    message; the next frame of the capture should start at that number plus
-    the frame's message count. Per capture in arrival order, a frame starting
-    later is a 'gap' (missing = the messages skipped) and one starting earlier
-    is a 'repeat' (a retransmission or a reset). The first frame of a capture
-    has nothing to follow.
+    message, so it ends at that number plus its message count. Per capture in
+    arrival order, expected_seq is the highest end of all earlier frames. A
+    frame starting above it is a 'gap' (missing = the messages skipped); one
+    starting below it is a 'repeat' (a retransmission or a reset). The run
+    then continues from the highest end, so a retransmitted frame is reported
+    once. The first frame of a capture has nothing to follow.
     Columns: path, block_no, first_seq, expected_seq, kind, missing.
     """
+    first_seq = binary.i64_at(F.col("frame"), FRAME_SEQUENCE_OFFSET)
     frames = feed_frames.select(
         "path", "block_no", F.lit(0).alias("msg_no"),
-        binary.i64_at(F.col("frame"), FRAME_SEQUENCE_OFFSET).alias("first_seq"),
-        F.col("message_count").cast("bigint").alias("message_count"),
+        first_seq.alias("first_seq"),
+        F.try_add(first_seq, F.col("message_count").cast("bigint")).alias("end_seq"),
     )
-    with_prev = ordered.neighbour_row(
-        frames, ["path"], ["first_seq", "message_count"], "previous", chunk_blocks
-    )
-    expected = F.try_add(F.col("prev_first_seq"), F.col("prev_message_count"))
+    with_expected = ordered.max_before(frames, ["path"], "end_seq", "expected_seq", chunk_blocks)
     kind = (
         F.when(F.col("first_seq") > F.col("expected_seq"), F.lit("gap"))
         .when(F.col("first_seq") < F.col("expected_seq"), F.lit("repeat"))
     )
     return (
-        with_prev.select("path", "block_no", "first_seq", expected.alias("expected_seq"))
-        .where(F.col("expected_seq").isNotNull() & (F.col("first_seq") != F.col("expected_seq")))
+        with_expected.where(
+            F.col("expected_seq").isNotNull() & (F.col("first_seq") != F.col("expected_seq"))
+        )
         .select(
             "path", "block_no", "first_seq", "expected_seq", kind.alias("kind"),
             F.when(kind == "gap", F.try_subtract(F.col("first_seq"), F.col("expected_seq")))

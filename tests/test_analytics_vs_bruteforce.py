@@ -330,20 +330,18 @@ def test_sequence_gaps(spark, case, data_dir):
         blocks, status, _ = bruteforce.blocks(content or b"")
         if status == "failed":
             continue
-        previous = None
+        expected = None
         for block_no, (kind, body) in enumerate(blocks):
             frame = bruteforce.frame_of(kind, body)
             if frame is None or bruteforce.messages_of(frame) is None:
                 continue
             count = struct.unpack_from("<H", frame, 56)[0]
             seq = struct.unpack_from("<q", frame, 66)[0]
-            if previous is not None:
-                expected = previous[0] + previous[1]
-                if seq != expected:
-                    want[(path, block_no)] = {
-                        "first_seq": seq, "expected_seq": expected,
-                        "kind": "gap" if seq > expected else "repeat",
-                        "missing": seq - expected if seq > expected else None,
-                    }
-            previous = (seq, count)
+            if expected is not None and seq != expected:
+                want[(path, block_no)] = {
+                    "first_seq": seq, "expected_seq": expected,
+                    "kind": "gap" if seq > expected else "repeat",
+                    "missing": seq - expected if seq > expected else None,
+                }
+            expected = seq + count if expected is None else max(expected, seq + count)
     _assert_tables(_collect(jobs.sequence_gaps(spark, folder), ["path", "block_no"]), want)
