@@ -97,12 +97,20 @@ def frame_message_count(frame: Column) -> Column:
     return u16_at(frame, FRAME_COUNT_OFFSET)
 
 
+def _u16_bytes(value: int) -> Column:
+    return F.lit(bytearray(value.to_bytes(2, "little")))
+
+
 def is_feed_frame(frame: Column) -> Column:
-    """Long enough, the feed's protocol id, and at least one message."""
+    """Long enough, the feed's protocol id, and at least one message.
+
+    Both header fields are compared as raw little-endian bytes, so the
+    filter needs no integer conversion.
+    """
     return (
         (F.length(frame) >= MIN_FRAME_LENGTH)
-        & (u16_at(frame, FRAME_PROTOCOL_OFFSET) == FEED_PROTOCOL)
-        & (frame_message_count(frame) > 0)
+        & (F.substring(frame, FRAME_PROTOCOL_OFFSET + 1, 2) == _u16_bytes(FEED_PROTOCOL))
+        & (F.substring(frame, FRAME_COUNT_OFFSET + 1, 2) != _u16_bytes(0))
     )
 
 
