@@ -217,12 +217,12 @@ def _scan_capture(open_chunks, bodies=True):
             break
     # Too large to hold: check the whole stream first, then stream it again.
     pending = None
-    verdict = None
+    outcome = None
     for event in _blocks(open_chunks()):
         if event[0] == "end":
-            verdict = event
-    if verdict[1] == "failed":
-        yield (0, None, None, "failed", verdict[2], 0)
+            outcome = event
+    if outcome[1] == "failed":
+        yield (0, None, None, "failed", outcome[2], 0)
         return
     block_no = 0
     packets = 0
