@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthfeed.llm import licenses, mixing, simhash, tokens
+from depthfeed.llm import licenses, mixing, phrases, simhash, tokens, urls
 from depthfeed.sources.tables import read_table
 
 
@@ -24,6 +24,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules allow or block each page's URL."""
+    return urls.filter_urls(read_table(spark, folder, "pages"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in a benchmark item word for word."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return phrases.contamination(documents, benchmark).drop("text_hash")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 4,096 tokens."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
