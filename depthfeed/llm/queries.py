@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depthfeed.llm import licenses, mixing, phrases, simhash, tokens, urls
+from depthfeed.llm import languages, licenses, mixing, phrases, quality, simhash, tokens, urls
 from depthfeed.sources.tables import read_table
 
 
@@ -35,6 +36,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.contamination(documents, benchmark).drop("text_hash")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of one document in five."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train(documents, labels, learn=~held_out)
+    return quality.scored(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, by a model that learned from two documents in three."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.train(documents, learn=~held_out)
+    return languages.identified_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 4,096 tokens."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
