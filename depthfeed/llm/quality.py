@@ -1,7 +1,8 @@
 """Quality classifier: a support vector machine over naive Bayes features.
 
 Words, runs of punctuation and pairs of both count once for each text that
-has them. Each is scaled by how much more often good texts have it than bad
+has them; so does a word said twice or three times in a row, whatever the
+word. Each of these features is scaled by how much more often good texts have it than bad
 ones, on a logarithmic scale, and a linear separator with hinge loss is fitted
 to the scaled features by dual coordinate descent.
 """
@@ -27,6 +28,8 @@ CALIBRATION = 5
 ROUNDS, COST = 10, 1.0
 #: Texts of at least this score are good.
 GOOD = 0.3
+#: What stands for a word that comes twice, and three times, in a row.
+TWICE, THRICE = words.mixed(np.array([2, 3], np.uint64))
 #: Runs of letters and digits of either case, and runs of other characters but white space.
 KINDS = np.where(words.SPACE, 0, np.where(words.ALPHANUMERIC[words.LOWER], 1, 2))
 
@@ -37,8 +40,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     single, text = cut.hashes(), cut.text_of
     together = text[1:] == text[:-1]
     pair = words.mixed(single[:-1] * np.uint64(3) + single[1:])[together]
-    feature = (np.concatenate([single, pair]) >> np.uint64(64 - BITS)).astype(np.int64)
-    found = np.unique(np.concatenate([text, text[1:][together]]) << BITS | feature)
+    again = (single[1:] == single[:-1]) & together
+    twice, thrice = text[1:][again], text[2:][again[1:] & again[:-1]]
+    hashes = np.concatenate([single, pair, np.full(len(twice), TWICE), np.full(len(thrice), THRICE)])
+    feature = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    found = np.unique(np.concatenate([text, text[1:][together], twice, thrice]) << BITS | feature)
     return found >> BITS, found & ((1 << BITS) - 1)
 
 

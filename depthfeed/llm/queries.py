@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthfeed.llm import languages, licenses, mixing, phrases, quality, simhash, tokens, urls
+from depthfeed.llm import languages, licenses, mixing, neighbours, phrases, quality, simhash, tokens, urls, warc
 from depthfeed.sources.tables import read_table
 
 
@@ -61,3 +61,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of sources by weight."""
     return mixing.words_taken(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it comes back from a web archive: stored, or as a reference to an equal page."""
+    return warc.archived_pages(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
