@@ -73,7 +73,8 @@ def with_copies(docs: DataFrame, size: Column, seed: int = 0, **goals) -> DataFr
     laid = (
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), size.alias("size"))
         .withColumn("source", F.coalesce(F.concat(F.lit("="), "doc.source"), F.lit("")))
-        .withColumn("size_class", F.floor(16 * (power + F.col("size") / F.pow(F.lit(2.0), power))))
+        # Never null, so that the join below doesn't count the words again to look for nulls.
+        .withColumn("size_class", F.coalesce(F.floor(16 * (power + F.col("size") / F.pow(F.lit(2.0), power))), F.lit(0)))
         .withColumn("lot", F.pmod(F.xxhash64("doc.doc_id"), F.lit(LOTS)))
     )
     lot = ["source", "size_class", "lot"]
