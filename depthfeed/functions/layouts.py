@@ -176,6 +176,8 @@ FRAME_COUNT_OFFSET = 56
 FRAME_MESSAGES_OFFSET = 82
 # Sequence number of the frame's first message (i64) in the transport header.
 FRAME_SEQUENCE_OFFSET = 66
+# The packet's send time in epoch nanoseconds.
+FRAME_SEND_TIME_OFFSET = 74
 FEED_PROTOCOL = 0x8004
 MIN_FRAME_LENGTH = 85
 

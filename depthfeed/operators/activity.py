@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from depthfeed.functions import binary
-from depthfeed.functions.layouts import FRAME_SEQUENCE_OFFSET
+from depthfeed.functions.layouts import FRAME_SEND_TIME_OFFSET, FRAME_SEQUENCE_OFFSET
+from depthfeed.operators import messages as decoding
 from depthfeed.operators import ordered, packets
 
 NS_PER_SECOND = 1_000_000_000
+NS_PER_MINUTE = 60 * NS_PER_SECOND
+#: Where a message's payload has its timestamp, whatever its type.
+MESSAGE_TIMESTAMP_OFFSET = 1
 
 
 def floor_div(column: str, divisor: int) -> Column:
@@ -59,11 +63,14 @@ def symbol_coverage(messages: DataFrame) -> DataFrame:
     not blank and has a character other than A-Z, '.' and '+'.
     """
     sym = F.col("symbol")
-    return _symbol_messages(messages).groupBy("trade_date").agg(
-        F.countDistinct("source_file").alias("captures"),
-        F.countDistinct("symbol").alias("symbols"),
-        F.count(F.when(sym == "", 1)).alias("blank_symbols"),
-        F.count(F.when((sym != "") & sym.rlike("[^A-Z.+]"), 1)).alias("odd_symbols"),
+    blank, odd = sym == "", (sym != "") & sym.rlike("[^A-Z.+]")
+    # The many messages of a symbol shrink to one row first; the sets then hold names only.
+    per_symbol = _symbol_messages(messages).groupBy("trade_date", "source_file", "symbol").agg(F.count("*").alias("n"))
+    count = lambda rule: F.coalesce(F.sum(F.when(rule, F.col("n"))), F.lit(0)).cast("bigint")
+    return per_symbol.groupBy("trade_date").agg(
+        F.size(F.collect_set("source_file")).cast("bigint").alias("captures"),
+        F.size(F.collect_set("symbol")).cast("bigint").alias("symbols"),
+        count(blank).alias("blank_symbols"), count(odd).alias("odd_symbols"),
     )
 
 
@@ -205,3 +212,31 @@ def sequence_gaps(feed_frames: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOC
             .alias("missing"),
         )
     )
+
+
+def send_to_event_latency(feed_frames: DataFrame) -> DataFrame:
+    """Per capture and minute of sending, how long after its timestamp each message was sent.
+
+    Columns: source_file, minute_start, messages, min_ns, p50_ns, p99_ns,
+    max_ns, mean_ns. Percentiles are values that occur: the smallest that at
+    least so many messages do not exceed. Messages stamped after their packet
+    was sent count with a negative latency.
+    """
+    sent = feed_frames.withColumn("send_time", binary.i64_at(F.col("frame"), FRAME_SEND_TIME_OFFSET))
+    valid = decoding.valid_messages(decoding.explode_messages(sent, "send_time"))
+    latencies = valid.select(
+        F.col("path").alias("source_file"),
+        (floor_div("send_time", NS_PER_MINUTE) * NS_PER_MINUTE).alias("minute_start"),
+        F.try_subtract("send_time", binary.i64_at(F.col("payload"), MESSAGE_TIMESTAMP_OFFSET)).alias("ns"),
+    )
+    # Equal latencies are counted first, so a busy minute is shared out before it is put in order.
+    counts = latencies.groupBy("source_file", "minute_start", "ns").agg(F.count("*").alias("n"))
+    minute = Window.partitionBy("source_file", "minute_start")
+    ranked = counts.withColumns({"upto": F.sum("n").over(minute.orderBy("ns")), "of": F.sum("n").over(minute)})
+    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("of") * percent, F.col("ns")))
+    return ranked.groupBy("source_file", "minute_start").agg(
+        F.sum("n").alias("messages"), F.min("ns").alias("min_ns"),
+        reached(50).alias("p50_ns"), reached(99).alias("p99_ns"),
+        F.max("ns").alias("max_ns"),
+        (F.sum(F.col("ns").cast("double") * F.col("n")) / F.sum("n")).alias("mean_ns"),
+    )

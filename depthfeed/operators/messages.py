@@ -59,18 +59,19 @@ def message_offsets(frame: Column, message_count: Column) -> Column:
     return _walk_udf()(frame, message_count)
 
 
-def explode_messages(frames: DataFrame) -> DataFrame:
+def explode_messages(frames: DataFrame, *carried: str) -> DataFrame:
     """One row per message read from each kept frame, unknown and short ones included.
 
     Input: filter_feed_packets output. Columns: path, trade_date, block_no,
-    msg_no, type_code, payload_length, payload.
+    msg_no, type_code, payload_length, payload, and the ``carried`` columns of
+    the frame.
     """
     walked = frames.select(
-        "path", "trade_date", "block_no", "frame",
+        "path", "trade_date", "block_no", "frame", *carried,
         message_offsets(F.col("frame"), F.col("message_count")).alias("offsets"),
     )
     exploded = walked.select(
-        "path", "trade_date", "block_no", "frame",
+        "path", "trade_date", "block_no", "frame", *carried,
         F.posexplode("offsets").alias("msg_no", "offset"),
     )
     frame = F.col("frame")
@@ -82,6 +83,7 @@ def explode_messages(frames: DataFrame) -> DataFrame:
         binary.u8_at(frame, offset + F.lit(2)).alias("type_code"),
         (length - F.lit(1)).alias("payload_length"),
         frame.substr(offset + F.lit(4), length - F.lit(1)).alias("payload"),
+        *carried,
     )
 
 

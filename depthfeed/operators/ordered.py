@@ -1,16 +1,12 @@
-"""Arrival-order neighbours without putting a whole capture in one task.
+"""Arrival order within a capture.
 
-Many questions compare a message with the one before it in the same capture
-(or the same symbol, or the same price level). A window partitioned by the
-capture alone would send one capture, possibly a third of all rows, to one
-task. Instead rows are cut into chunks of consecutive blocks: neighbours are
-found inside each (group, chunk) partition, and the rows at chunk edges take
-their neighbour from a per-chunk summary that has one row per chunk. Every
-window then holds at most one chunk of one group, and the summaries are tiny.
+Arrival order is (block_no, msg_no). ``arrival_seq`` packs them into one
+BIGINT; msg_no is below 65,536 because a packet's message count is a u16.
 
-Arrival order within a capture is (block_no, msg_no). ``arrival_seq`` packs
-them into one BIGINT; msg_no is below 65,536 because a packet's message count
-is a u16.
+Some questions look at all earlier messages of a capture. A window over the
+capture would send it, possibly a third of all rows, to one task. Instead rows
+are cut into chunks of consecutive blocks: each window holds one chunk, and
+what lies before the chunk comes from a summary with one row per chunk.
 """
 
 from __future__ import annotations
@@ -19,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from depthfeed.plans import workspace
+
 # Consecutive blocks per chunk: a few hundred thousand messages at most.
 CHUNK_BLOCKS = 1 << 14
 
@@ -34,52 +32,6 @@ def chunk_of(chunk_blocks: int = CHUNK_BLOCKS) -> Column:
     return F.expr(f"block_no div {int(chunk_blocks)}")
 
 
-def _prepare(df: DataFrame, chunk_blocks: int) -> DataFrame:
-    out = df
-    if "_seq" not in df.columns:
-        out = out.withColumn("_seq", arrival_seq())
-    if "_chunk" not in df.columns:
-        out = out.withColumn("_chunk", chunk_of(chunk_blocks))
-    return out
-
-
-def neighbour_row(
-    df: DataFrame,
-    group: list[str],
-    columns: list[str],
-    direction: str = "previous",
-    chunk_blocks: int = CHUNK_BLOCKS,
-    prefix: str | None = None,
-) -> DataFrame:
-    """Add, for each row, ``columns`` of the previous (or next) row of its group.
-
-    The added columns are named ``<prefix><column>`` (prefix defaults to
-    'prev_' or 'next_') plus ``<prefix>_seq``; they are NULL when there is no
-    such row. Rows are ordered by (block_no, msg_no).
-    """
-    if direction not in ("previous", "next"):
-        raise ValueError("direction must be 'previous' or 'next'")
-    prefix = prefix or ("prev_" if direction == "previous" else "next_")
-    data = _prepare(df, chunk_blocks)
-    keep = ["_seq", *columns]
-    inner = Window.partitionBy(*group, "_chunk").orderBy("_seq")
-    shift = F.lag if direction == "previous" else F.lead
-    packed = F.struct(*[F.col(c) for c in keep])
-    with_inner = data.withColumn("_nb", shift(packed, 1).over(inner))
-
-    edge = F.max_by(packed, F.col("_seq")) if direction == "previous" else F.min_by(packed, F.col("_seq"))
-    # Built on the windowed rows so both branches share one shuffle of the input.
-    per_chunk = with_inner.groupBy(*group, "_chunk").agg(edge.alias("_edge"))
-    across = Window.partitionBy(*group).orderBy("_chunk")
-    chunk_nb = per_chunk.select(
-        *group, "_chunk", shift(F.col("_edge"), 1).over(across).alias("_chunk_nb")
-    )
-    joined = with_inner.join(chunk_nb, [*group, "_chunk"], "left")
-    nb = F.coalesce(F.col("_nb"), F.col("_chunk_nb"))
-    added = [nb[c].alias(prefix + c) for c in columns] + [nb["_seq"].alias(prefix + "_seq")]
-    return joined.select(*[F.col(c) for c in data.columns], *added).drop("_nb")
-
-
 def max_before(
     df: DataFrame,
     group: list[str],
@@ -87,23 +39,22 @@ def max_before(
     name: str,
     chunk_blocks: int = CHUNK_BLOCKS,
 ) -> DataFrame:
-    """Add ``name``: the largest ``column`` over all earlier rows of the group."""
-    data = _prepare(df, chunk_blocks)
+    """Add ``name``: the largest ``column`` over all earlier rows of the group.
+
+    ``df`` is read twice, for the rows and for the chunk summaries, so it is
+    stored once in the shared folder. Select only the columns you need.
+    """
+    workspace.shared_dir(df.sparkSession)
+    data = df.withColumns({"_seq": arrival_seq(), "_chunk": chunk_of(chunk_blocks)}).checkpoint()
     inner = (
         Window.partitionBy(*group, "_chunk").orderBy("_seq")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    with_inner = data.withColumn("_in_chunk", F.max(column).over(inner))
-    per_chunk = with_inner.groupBy(*group, "_chunk").agg(F.max(column).alias("_chunk_max"))
     across = (
         Window.partitionBy(*group).orderBy("_chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier = per_chunk.select(
-        *group, "_chunk", F.max("_chunk_max").over(across).alias("_earlier")
-    )
-    joined = with_inner.join(earlier, [*group, "_chunk"], "left")
-    return joined.select(
-        *[F.col(c) for c in data.columns],
-        F.greatest(F.col("_in_chunk"), F.col("_earlier")).alias(name),
-    )
+    per_chunk = data.groupBy(*group, "_chunk").agg(F.max(column).alias("_chunk_max"))
+    earlier = per_chunk.select(*group, "_chunk", F.max("_chunk_max").over(across).alias("_earlier"))
+    joined = data.withColumn("_in_chunk", F.max(column).over(inner)).join(earlier, [*group, "_chunk"], "left")
+    return joined.select(*df.columns, F.greatest("_in_chunk", "_earlier").alias(name))

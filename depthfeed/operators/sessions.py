@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from depthfeed.functions.layouts import ENUMS
-from depthfeed.operators import ordered
 
 MILESTONES = list(ENUMS["system_event"][0].values())
 
@@ -16,34 +15,26 @@ def _latest_key():
     return F.struct("timestamp", "source_file", "block_no", "msg_no")
 
 
-def halt_intervals(statuses: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOCKS) -> DataFrame:
+def halt_intervals(statuses: DataFrame) -> DataFrame:
     """Halted intervals per (source_file, symbol) from trading status messages.
 
     An interval starts at a 'halted' row whose previous row for the symbol is
     not 'halted', and ends at the next row that is not 'halted' (end_ts and
     resumed_to are NULL while the halt is still open at the end of the capture).
+    A symbol has few status messages in a capture, so a window holds them all.
     """
-    group = ["source_file", "symbol"]
-    base = statuses.select(*group, "block_no", "msg_no", "timestamp", "trading_status", "reason")
+    arrival = Window.partitionBy("source_file", "symbol").orderBy("block_no", "msg_no")
     halted = F.col("trading_status") == "halted"
-    with_prev = ordered.neighbour_row(base, group, ["trading_status"], "previous", chunk_blocks)
-    starts = halted & (F.col("prev_trading_status").isNull() | (F.col("prev_trading_status") != "halted"))
-    marked = with_prev.select(
-        *group, "block_no", "msg_no", "timestamp", "trading_status", "reason",
-        starts.alias("is_start"),
-    )
-    # Between two starts there is always a row that is not halted, so within
-    # starts-plus-non-halted rows, the row after a start is where it ended.
-    edges = marked.where(F.col("is_start") | ~halted)
-    with_next = ordered.neighbour_row(
-        edges, group, ["timestamp", "trading_status"], "next", chunk_blocks
-    )
-    return with_next.where("is_start").select(
-        *group,
+    follows_halt = F.coalesce(F.lag("trading_status").over(arrival) == "halted", F.lit(False))
+    later = arrival.rowsBetween(1, Window.unboundedFollowing)
+    resumed = F.first(F.when(~halted, F.struct("timestamp", "trading_status")), ignorenulls=True).over(later)
+    marked = statuses.withColumns({"starts": halted & ~follows_halt, "resumed": resumed})
+    return marked.where("starts").select(
+        "source_file", "symbol",
         F.col("timestamp").alias("start_ts"),
-        F.col("next_timestamp").alias("end_ts"),
+        F.col("resumed.timestamp").alias("end_ts"),
         "reason",
-        F.col("next_trading_status").alias("resumed_to"),
+        F.col("resumed.trading_status").alias("resumed_to"),
     )
 
 

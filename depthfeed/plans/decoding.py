@@ -29,10 +29,6 @@ class CaptureDecode:
     def blocks(self) -> DataFrame:
         return block_scan.scan_blocks(captures.capture_sources(self.files))
 
-    @cached_property
-    def status(self) -> DataFrame:
-        return block_scan.scan_status(self.blocks)
-
     @cached_property
     def packets(self) -> DataFrame:
         return packets.capture_packets(self.blocks)

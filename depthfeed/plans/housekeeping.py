@@ -26,7 +26,7 @@ def validate_captures(files: DataFrame) -> DataFrame:
         .otherwise(F.lit("other"))
     )
     source = files.select(path, captures.name_date(path).alias("trade_date"), "content")
-    status = block_scan.scan_blocks(source, bodies=False)
+    status = block_scan.summarise_captures(source, messages=False)
     checked = status.select(
         "path", kind.alias("kind"), "trade_date", F.col("scan_status").alias("health"), "error"
     )

@@ -108,7 +108,7 @@ system_events = _projection("system_events")
 
 
 def decode_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return convert.decode_drop_counts(convert.capture_summary(_decode(spark, folder).blocks))
+    return convert.decode_drop_counts(convert.capture_summary(tables.capture_files(spark, folder)))
 
 
 # Conversion and publishing.
@@ -300,6 +300,10 @@ def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return activity.sequence_gaps(_decode(spark, folder).feed_frames)
 
 
+def send_to_event_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.send_to_event_latency(_decode(spark, folder).feed_frames)
+
+
 def duplicate_packets(spark: SparkSession, folder: str) -> DataFrame:
     return activity.duplicate_packets(_decode(spark, folder).blocks)
 
@@ -388,11 +392,7 @@ def stream_halt_alerts(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.run_dir(spark, "halt-alerts")
     query = ingest.stream_halt_alerts(_stream_source(spark, folder), f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
-    return ingest.read_partitioned_output(
-        spark, f"{run}/out",
-        "source_file string, block_no bigint, msg_no int, symbol string, timestamp bigint, "
-        "kind string, state string, reason string",
-    )
+    return ingest.halt_alerts(spark, f"{run}/out")
 
 
 def stream_capture_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ LEDGER_COLUMNS = [
     "trade_date", "path", "status", "row_count", "truncated", "input_deletable", "error",
     "run_id", "recorded_at",
 ]
+LEDGER_DDL = (
+    "trade_date date, path string, status string, row_count bigint, truncated boolean, "
+    "input_deletable boolean, error string, recorded_at timestamp_ntz, run_id string"
+)
 DONE_STATUSES = ("converted", "empty")
 
 
@@ -48,13 +52,17 @@ def append_ledger(outcomes: DataFrame, ledger_path: str, run_id: str) -> None:
     )
 
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    """The ledger folder's rows, or None when no run has written there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The ledger folder's rows; none when no run has written there yet."""
+    return read_output(spark, ledger_path, LEDGER_DDL).select(*LEDGER_COLUMNS)
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs write to ``path``, also while it has no folder or no file yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_ledger_rows(ledger: DataFrame) -> DataFrame:

@@ -6,55 +6,43 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depthfeed.functions import walk
 from depthfeed.sources import pcapng
 
 # Task-side code travels with the function instead of relying on executors
 # being able to import this package.
 cloudpickle.register_pickle_by_value(pcapng)
+cloudpickle.register_pickle_by_value(walk)
 
 
-def scan_blocks(captures: DataFrame, bodies: bool = True) -> DataFrame:
+def scan_blocks(captures: DataFrame) -> DataFrame:
     """Blocks of every capture in file order, each capture ending with a status row.
 
     ``captures`` has path and trade_date, plus either ``content`` (the file's
     bytes, as a binary-file listing gives them) or ``uri`` (a location that the
-    tasks open and stream themselves, so bytes never pass through a shuffle).
+    tasks open and stream themselves, for captures of any size).
 
-    Result: path, trade_date, block_no, block_type, body, scan_status, error,
-    packet_count. Block rows have NULL scan_status; the last row of each
-    capture has NULL block_type and body, its scan_status is ok, truncated or
-    failed, and packet_count is the number of blocks that carry a frame.
-
-    With ``bodies=False`` only the status rows are returned; the captures are
-    still inflated and checked end to end, but no block leaves the task.
+    Result: path, trade_date, block_no, block_type, body, scan_status, error.
+    Block rows have NULL scan_status; the last row of each capture has NULL
+    block_type and body, and its scan_status is ok, truncated or failed.
 
     The scan is narrow: each task inflates the captures of its own input split,
     so parallelism comes from the number of captures and splits. Gzip cannot be
     split, so one capture is always one task's work.
     """
-    if "uri" in captures.columns:
-        source = captures.select("path", "trade_date", "uri")
-
-        def scan(batches):
-            return pcapng.scan_arrow_batches(batches, uri_column="uri", bodies=bodies)
-    else:
-        source = captures.select("path", "trade_date", "content")
+    return captures.mapInArrow(pcapng.scan_arrow_batches, pcapng.BLOCK_DDL)
 
-        def scan(batches):
-            return pcapng.scan_arrow_batches(batches, content_column="content", bodies=bodies)
 
-    return source.mapInArrow(scan, pcapng.BLOCK_DDL)
+def summarise_captures(captures: DataFrame, messages: bool = True) -> DataFrame:
+    """One row per capture, from one scan that returns no blocks.
 
-
-def scan_status(blocks: DataFrame) -> DataFrame:
-    """One row per capture: path, trade_date, scan_status, error, block_count, packet_count."""
-    return blocks.where(F.col("scan_status").isNotNull()).select(
-        "path",
-        "trade_date",
-        "scan_status",
-        "error",
-        F.col("block_no").alias("block_count"),
-        "packet_count",
+    Result: path, trade_date, scan_status, error, frames, frames_dropped (by
+    the feed filter), cut_packets (frames with fewer messages than announced),
+    unknown_messages, short_messages, decoded. With ``messages=False`` only the
+    status is found out and all counts are 0.
+    """
+    return captures.mapInArrow(
+        lambda batches: pcapng.summarise_arrow_batches(batches, messages), pcapng.SUMMARY_DDL
     )
 
 

@@ -53,8 +53,8 @@ WHERE name LIKE '%.pcap.gz' AND regexp_matches(name, '^[0-9]{8}')
 
 
 def capture_sources(files: DataFrame) -> DataFrame:
-    """Captures with their bytes, ready for the block scan: path, trade_date, content."""
+    """Captures ready for the block scan: path, trade_date, and uri if ``files`` has it, else content."""
     path = F.col("path")
     return files.where(is_capture(path)).select(
-        path, name_date(path).alias("trade_date"), F.col("content")
+        path, name_date(path).alias("trade_date"), "uri" if "uri" in files.columns else "content"
     )

@@ -1,24 +1,17 @@
 """Inflating captures and cutting them into pcapng blocks, inside Spark tasks.
 
 Spark has no reader for gzipped pcapng, so this is the one place where the
-package runs its own per-file code. ``scan_blocks`` hands each task's captures
-to ``mapInArrow``; every capture is inflated in bounded chunks (all gzip
-members, one after another), cut into blocks and returned as Arrow batches.
-Everything downstream of the blocks is Spark expressions.
-
-Each capture yields its blocks in file order, block_no counting from 0, and
-then one status row without a body, which also counts the packet blocks:
+package runs its own per-file code. A capture is inflated twice, in bounded
+pieces, whatever its size. The first pass checks the gzip stream and measures
+it; the second cuts it into blocks. Knowing where the stream ends, the second
+pass sees at once whether a block is whole, so a damaged length of any value
+ends the capture there and keeps all earlier blocks.
 
 * ``ok`` - the inflated stream ended exactly at a block boundary
 * ``truncated`` - it ended inside a block, a block length was under 12, or
   the gzip stream was cut; complete blocks before that point are kept
 * ``failed`` - the file is empty, not gzip, fails a gzip check, or does not
-  start with a little-endian section header. A failed capture yields only its
-  status row (block_no 0), so no row of it can reach an output.
-
-Small captures are buffered until their status is known. A capture whose
-blocks outgrow the buffer is checked end to end first and then scanned again
-while streaming, so memory stays bounded for any file size.
+  start with a little-endian section header. A failed capture has no blocks.
 
 Errors reading the input itself (a missing file, an I/O failure) are not
 caught: they fail the task so that Spark retries it.
@@ -28,19 +21,28 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 
+from depthfeed.functions.layouts import (
+    ENHANCED_PACKET_BLOCK,
+    FEED_PROTOCOL,
+    FRAME_COUNT_OFFSET,
+    FRAME_MESSAGES_OFFSET,
+    FRAME_PROTOCOL_OFFSET,
+    MIN_FRAME_LENGTH,
+    MIN_PAYLOAD,
+    SIMPLE_PACKET_BLOCK,
+)
+from depthfeed.functions.walk import frame_offsets
+
 SECTION_HEADER_TYPE = 0x0A0D0D0A
 BYTE_ORDER_MAGIC = 0x1A2B3C4D
 
 # Input chunk fed to the inflater, and the most it may return per call.
 READ_CHUNK = 1 << 20
 INFLATE_CHUNK = 1 << 22
-# Block bytes held per capture before switching to verify-then-stream.
-BUFFER_LIMIT = 64 << 20
-# A block header claiming more than this is treated as corrupt.
-MAX_BLOCK_LENGTH = 256 << 20
 # Output batches are cut at whichever comes first.
 BATCH_ROWS = 8192
 BATCH_BYTES = 16 << 20
@@ -54,19 +56,26 @@ BLOCK_SCHEMA = pa.schema(
         ("body", pa.binary()),
         ("scan_status", pa.string()),
         ("error", pa.string()),
-        ("packet_count", pa.int64()),
     ]
 )
-
 BLOCK_DDL = (
     "path string, trade_date date, block_no bigint, block_type bigint, body binary, "
-    "scan_status string, error string, packet_count bigint"
+    "scan_status string, error string"
 )
 
-ENHANCED_PACKET_BLOCK = 6
-SIMPLE_PACKET_BLOCK = 3
-
-_HEADER = "<II"
+COUNTS = ["frames", "frames_dropped", "cut_packets", "unknown_messages", "short_messages", "decoded"]
+SUMMARY_SCHEMA = pa.schema(
+    [
+        ("path", pa.string()),
+        ("trade_date", pa.date32()),
+        ("scan_status", pa.string()),
+        ("error", pa.string()),
+        *((name, pa.int64()) for name in COUNTS),
+    ]
+)
+SUMMARY_DDL = "path string, trade_date date, scan_status string, error string, " + ", ".join(
+    f"{name} bigint" for name in COUNTS
+)
 
 
 class CaptureFormatError(Exception):
@@ -77,16 +86,19 @@ def _inflate(chunks):
     """Yield the inflated bytes of a stream of one or more gzip members.
 
     Returns True when the input ended at the end of a member and False when it
-    stopped inside one (a cut file). Raises CaptureFormatError on bad gzip data.
+    stopped inside one (a cut file). Zeros after a member are padding. Raises
+    CaptureFormatError on bad gzip data.
     """
     inflater = None
     seen_any = False
     for chunk in chunks:
         data = bytes(chunk)
         while data:
-            seen_any = True
             if inflater is None:
+                if seen_any and not (data := data.lstrip(b"\0")):
+                    break
                 inflater = zlib.decompressobj(31)
+            seen_any = True
             try:
                 out = inflater.decompress(data, INFLATE_CHUNK)
             except zlib.error as exc:
@@ -111,128 +123,92 @@ def _inflate(chunks):
     return False
 
 
-def _blocks(chunks):
-    """Yield ("block", type, body) for each block, then ("end", status, error)."""
-    buf = bytearray()
-    pos = 0
-    checked_header = False
-    status = None
-    stream = _inflate(chunks)
-    clean_end = True
-    try:
-        while True:
-            try:
-                piece = next(stream)
-            except StopIteration as stop:
-                clean_end = bool(stop.value)
-                break
-            if status is not None:
-                continue  # the block scan has ended; keep inflating to check the gzip stream
-            buf += piece
-            if not checked_header:
-                if len(buf) < 12:
-                    continue
-                block_type, _ = struct.unpack_from(_HEADER, buf, 0)
-                magic = struct.unpack_from("<I", buf, 8)[0]
-                if block_type != SECTION_HEADER_TYPE or magic != BYTE_ORDER_MAGIC:
-                    raise CaptureFormatError("not a little-endian pcapng section header")
-                checked_header = True
-            while len(buf) - pos >= 8:
-                block_type, length = struct.unpack_from(_HEADER, buf, pos)
-                if length < 12:
-                    status = "truncated"
-                    break
-                if length > MAX_BLOCK_LENGTH:
-                    raise CaptureFormatError(f"block length {length} over the limit")
-                if len(buf) - pos < length:
-                    break
-                yield ("block", block_type, bytes(buf[pos + 8 : pos + length]))
-                pos += length
-            if status is None and pos > (1 << 20):
-                del buf[:pos]
-                pos = 0
-    except CaptureFormatError as exc:
-        yield ("end", "failed", str(exc))
-        return
-    if not checked_header:
-        yield ("end", "failed", "no pcapng section header")
-        return
-    if status is None:
-        status = "ok" if (len(buf) - pos == 0 and clean_end) else "truncated"
-    elif not clean_end:
-        status = "truncated"
-    yield ("end", status, None)
+def _measure(chunks) -> tuple[int, bool]:
+    """The inflated size of a capture, and whether its gzip stream is whole."""
+    size, head, stream = 0, b"", _inflate(chunks)
+    while True:
+        try:
+            piece = next(stream)
+        except StopIteration as stop:
+            complete = bool(stop.value)
+            break
+        size += len(piece)
+        if len(head) < 12:
+            head += piece[:12]
+    if len(head) < 12:
+        raise CaptureFormatError("no pcapng section header")
+    block_type, _, magic = struct.unpack_from("<III", head)
+    if block_type != SECTION_HEADER_TYPE or magic != BYTE_ORDER_MAGIC:
+        raise CaptureFormatError("not a little-endian pcapng section header")
+    return size, complete
 
 
-def carries_frame(block_type: int, body: bytes) -> bool:
-    """Whether a block holds a network frame: the packets a capture is said to have.
+def _blocks(chunks, size: int):
+    """Yield (type, body) of each whole block of ``size`` inflated bytes.
 
-    An enhanced packet block needs a 20-byte header and a captured length
-    that fits its body; a simple packet block needs at least 8 bytes.
+    Returns True when the last block ends where the bytes do.
     """
-    if block_type == ENHANCED_PACKET_BLOCK:
-        return len(body) >= 20 and 20 + struct.unpack_from("<I", body, 12)[0] <= len(body)
-    if block_type == SIMPLE_PACKET_BLOCK:
-        return len(body) >= 8
-    return False
-
-
-def _scan_capture(open_chunks, bodies=True):
-    """Yield (block_no, block_type, body, status, error, packet_count) rows for one capture.
-
-    Block rows come first; the status row ends the capture and carries the
-    number of packet blocks. ``open_chunks()`` returns a fresh iterator over
-    the compressed bytes. With ``bodies=False`` only the status row is
-    produced, in one streaming pass.
+    buf, pos, left = bytearray(), 0, size
+    stream = _inflate(chunks)
+    while left >= 8:
+        while len(buf) - pos < 8:
+            buf += next(stream)
+        block_type, length = struct.unpack_from("<II", buf, pos)
+        if length < 12 or length > left:
+            return False
+        while len(buf) - pos < length:
+            buf += next(stream)
+        yield block_type, bytes(buf[pos + 8 : pos + length])
+        pos += length
+        left -= length
+        if pos > READ_CHUNK:
+            del buf[:pos]
+            pos = 0
+    return left == 0
+
+
+def scan_capture(open_chunks):
+    """Yield (type, body) of each block of a capture; returns its status and error.
+
+    ``open_chunks()`` gives a fresh iterator over the compressed bytes.
     """
-    if not bodies:
-        count = 0
-        packets = 0
-        for event in _blocks(open_chunks()):
-            if event[0] == "end":
-                _, status, error = event
-                if status == "failed":
-                    yield (0, None, None, status, error, 0)
-                else:
-                    yield (count, None, None, status, error, packets)
-                return
-            count += 1
-            packets += carries_frame(event[1], event[2])
-    pending = []
-    held = 0
-    packets = 0
-    for event in _blocks(open_chunks()):
-        if event[0] == "end":
-            _, status, error = event
-            if status == "failed":
-                yield (0, None, None, status, error, 0)
-                return
-            yield from pending
-            yield (len(pending), None, None, status, None, packets)
-            return
-        pending.append((len(pending), event[1], event[2], None, None, None))
-        packets += carries_frame(event[1], event[2])
-        held += len(event[2])
-        if held > BUFFER_LIMIT:
-            break
-    # Too large to hold: check the whole stream first, then stream it again.
-    pending = None
-    outcome = None
-    for event in _blocks(open_chunks()):
-        if event[0] == "end":
-            outcome = event
-    if outcome[1] == "failed":
-        yield (0, None, None, "failed", outcome[2], 0)
+    try:
+        size, complete = _measure(open_chunks())
+    except CaptureFormatError as exc:
+        return "failed", str(exc)
+    whole = yield from _blocks(open_chunks(), size)
+    return ("ok" if whole and complete else "truncated"), None
+
+
+def block_frame(block_type: int, body: bytes) -> bytes | None:
+    """The network frame a block carries, by the rules of ``operators.packets``."""
+    if block_type == ENHANCED_PACKET_BLOCK and len(body) >= 20:
+        end = 20 + struct.unpack_from("<I", body, 12)[0]
+        return body[20:end] if end <= len(body) else None
+    if block_type == SIMPLE_PACKET_BLOCK and len(body) >= 8:
+        return body[4 : 4 + struct.unpack_from("<I", body)[0]]
+    return None
+
+
+def count_messages(frame: bytes, counts: Counter) -> None:
+    """Add to ``counts`` what the decode keeps and drops of a frame."""
+    counts["frames"] += 1
+    announced = 0
+    if len(frame) >= MIN_FRAME_LENGTH and struct.unpack_from("<H", frame, FRAME_PROTOCOL_OFFSET)[0] == FEED_PROTOCOL:
+        announced = struct.unpack_from("<H", frame, FRAME_COUNT_OFFSET)[0]
+    if not announced:
+        counts["frames_dropped"] += 1
         return
-    block_no = 0
-    packets = 0
-    for event in _blocks(open_chunks()):
-        if event[0] == "end":
-            yield (block_no, None, None, event[1], None, packets)
-            return
-        yield (block_no, event[1], event[2], None, None, None)
-        packets += carries_frame(event[1], event[2])
-        block_no += 1
+    offsets = frame_offsets(frame, announced, FRAME_MESSAGES_OFFSET)
+    counts["cut_packets"] += len(offsets) < announced
+    for at in offsets:
+        minimum = MIN_PAYLOAD.get(frame[at + 2])
+        if minimum is None:
+            counts["unknown_messages"] += 1
+        elif (frame[at] | frame[at + 1] << 8) - 1 < minimum:
+            counts["short_messages"] += 1
+        else:
+            counts["decoded"] += 1
 
 
 def _content_chunks(content: bytes):
@@ -249,51 +225,58 @@ def _file_chunks(uri: str):
         filesystem, path = fs.FileSystem.from_uri(uri)
 
         def chunks():
-            with filesystem.open_input_stream(path) as stream:
-                while True:
-                    block = stream.read(READ_CHUNK)
-                    if not block:
-                        return
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                while block := stream.read(READ_CHUNK):
                     yield block
 
         return chunks()
     return open_chunks
 
 
-def _batches(rows_iter):
-    cols = {name: [] for name in BLOCK_SCHEMA.names}
-    size = 0
-    for row in rows_iter:
-        for name, value in zip(BLOCK_SCHEMA.names, row):
-            cols[name].append(value)
-        body = row[4]
-        size += len(body) if body is not None else 0
-        if len(cols["path"]) >= BATCH_ROWS or size >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pydict(cols, schema=BLOCK_SCHEMA)
-            cols = {name: [] for name in BLOCK_SCHEMA.names}
-            size = 0
-    if cols["path"]:
-        yield pa.RecordBatch.from_pydict(cols, schema=BLOCK_SCHEMA)
-
+def _captures(batches):
+    """(path, trade_date, open_chunks) of each capture. Batches have content (bytes) or uri (a location to open)."""
+    for batch in batches:
+        source = "uri" if "uri" in batch.schema.names else "content"
+        for i in range(len(batch)):
+            value = batch[source][i].as_py()
+            chunks = _file_chunks(value) if source == "uri" else _content_chunks(value or b"")
+            yield batch["path"][i].as_py(), batch["trade_date"][i].as_py(), chunks
 
-def scan_arrow_batches(batches, content_column="content", uri_column=None, bodies=True):
-    """mapInArrow body: captures in, blocks out.
 
-    Input batches carry path and trade_date plus either the bytes
-    (``content_column``) or a location to open (``uri_column``).
-    """
+def scan_arrow_batches(batches):
+    """mapInArrow body: captures in, blocks out, each capture ending with its status row."""
+    rows, size = [], 0
+    for path, day, open_chunks in _captures(batches):
+        scan, block_no = scan_capture(open_chunks), 0
+        while True:
+            try:
+                block_type, body = next(scan)
+            except StopIteration as stop:
+                rows.append((path, day, block_no, None, None, *stop.value))
+                break
+            rows.append((path, day, block_no, block_type, body, None, None))
+            block_no += 1
+            size += len(body)
+            if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                yield _batch(rows, BLOCK_SCHEMA)
+                rows, size = [], 0
+    yield _batch(rows, BLOCK_SCHEMA)
+
+
+def summarise_arrow_batches(batches, messages: bool = True):
+    """mapInArrow body: captures in, one row each with status and, with ``messages``, what the decode keeps."""
+    for path, day, open_chunks in _captures(batches):
+        scan, counts = scan_capture(open_chunks), Counter()
+        while True:
+            try:
+                block_type, body = next(scan)
+            except StopIteration as stop:
+                yield _batch([(path, day, *stop.value, *(counts[name] for name in COUNTS))], SUMMARY_SCHEMA)
+                break
+            if messages and (frame := block_frame(block_type, body)) is not None:
+                count_messages(frame, counts)
 
-    def rows():
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            dates = batch.column("trade_date").to_pylist()
-            if uri_column is not None:
-                sources = [_file_chunks(u) for u in batch.column(uri_column).to_pylist()]
-            else:
-                contents = batch.column(content_column)
-                sources = [_content_chunks(contents[i].as_py() or b"") for i in range(len(paths))]
-            for path, day, source in zip(paths, dates, sources):
-                for block_no, block_type, body, status, error, packets in _scan_capture(source, bodies):
-                    yield (path, day, block_no, block_type, body, status, error, packets)
 
-    return _batches(rows())
+def _batch(rows, schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
