@@ -173,6 +173,7 @@ MESSAGE_SCHEMA = T.StructType(
 # Packet framing: network headers, then the transport header, then messages.
 FRAME_PROTOCOL_OFFSET = 44
 FRAME_COUNT_OFFSET = 56
+FRAME_SESSION_OFFSET = 50
 FRAME_MESSAGES_OFFSET = 82
 # Sequence number of the frame's first message (i64) in the transport header.
 FRAME_SEQUENCE_OFFSET = 66

@@ -191,15 +191,17 @@ def lineage() -> list[Column]:
     ]
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, *before: Column) -> DataFrame:
     """All valid messages in the flat 33-column table, then the lineage columns.
 
+    Columns ``before`` are expressions over ``raw`` that come first.
+
     One projection of CASE expressions over the type code; a column that a
     type does not fill is NULL. Equal to the union of the per-type projections.
     """
     valid = _hexed(valid_messages(raw))
     cols = [column_expr(name) for name, _ in MESSAGE_COLUMNS if name != "msg_type"]
-    return valid.select(F.col("msg_type"), *cols, *lineage())
+    return valid.select(*before, F.col("msg_type"), *cols, *lineage())
 
 
 def project(raw: DataFrame, names: list[str], columns: list[str], with_type: bool = True) -> DataFrame:

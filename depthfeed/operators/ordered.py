@@ -38,14 +38,22 @@ def max_before(
     column: str,
     name: str,
     chunk_blocks: int = CHUNK_BLOCKS,
+    order: Column | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the largest ``column`` over all earlier rows of the group.
 
+    Rows are in arrival order unless ``order`` and ``chunk``, which grows with
+    it, say otherwise.
+
     ``df`` is read twice, for the rows and for the chunk summaries, so it is
     stored once in the shared folder. Select only the columns you need.
     """
     workspace.shared_dir(df.sparkSession)
-    data = df.withColumns({"_seq": arrival_seq(), "_chunk": chunk_of(chunk_blocks)}).checkpoint()
+    data = df.withColumns({
+        "_seq": arrival_seq() if order is None else order,
+        "_chunk": chunk_of(chunk_blocks) if chunk is None else chunk,
+    }).checkpoint()
     inner = (
         Window.partitionBy(*group, "_chunk").orderBy("_seq")
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from depthfeed.operators import activity, book, messages, sessions, trading
 from depthfeed.operators import packets as packet_ops
 from depthfeed.plans import backfill as bf
-from depthfeed.plans import convert, housekeeping, workspace
+from depthfeed.plans import convert, housekeeping, recordings, workspace
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import captures, tables
 from depthfeed.streaming import ingest
@@ -132,6 +132,21 @@ def publish_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Long recordings.
+
+def convert_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    run = workspace.run_dir(spark, "recordings")
+    return recordings.convert_recordings(tables.recording_chunks(spark, folder), f"{run}/messages", f"{run}/work")
+
+
+def merge_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged message table; the missing ranges are written beside it."""
+    run = workspace.run_dir(spark, "merge")
+    return recordings.merge_recordings(
+        tables.recording_chunks(spark, folder), f"{run}/messages", f"{run}/missing", f"{run}/work"
+    )
+
+
 # Archive housekeeping.
 
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +237,31 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sync_message_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One message table fed by the landing stream and the backfill.
+
+    Each writes under an origin of its own, so either can run first, or again.
+    Returns what is published: source_file, trade_date, origin, row_count.
+    """
+    run = workspace.run_dir(spark, "sync")
+    ingest.ingest_stream(
+        _stream_source(spark, folder), f"{run}/messages", f"{run}/stream-ledger", f"{run}/work", f"{run}/checkpoint"
+    ).awaitTermination()
+    bf.backfill(
+        spark, BACKFILL_START, BACKFILL_END,
+        files=tables.capture_files(spark, folder),
+        catalog=tables.archive_objects(spark, folder),
+        labels=tables.feed_labels(spark, folder),
+        earlier_ledger=tables.ledger(spark, folder),
+        data_root=f"{run}/messages",
+        ledger_path=f"{run}/ledger",
+        work_path=f"{run}/work",
+    )
+    origin = F.when(F.col("origin") == convert.ARCHIVE, "backfill").otherwise("landing")
+    published = convert.read_messages(spark, f"{run}/messages")
+    return published.groupBy("source_file", "trade_date", origin.alias("origin")).agg(F.count("*").alias("row_count"))
+
+
 def published_days(spark: SparkSession, folder: str) -> DataFrame:
     return bf.published_days(tables.ledger(spark, folder))
 

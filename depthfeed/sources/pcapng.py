@@ -123,7 +123,7 @@ def _inflate(chunks):
     return False
 
 
-def _measure(chunks) -> tuple[int, bool]:
+def measure(chunks) -> tuple[int, bool]:
     """The inflated size of a capture, and whether its gzip stream is whole."""
     size, head, stream = 0, b"", _inflate(chunks)
     while True:
@@ -143,7 +143,7 @@ def _measure(chunks) -> tuple[int, bool]:
     return size, complete
 
 
-def _blocks(chunks, size: int):
+def cut_blocks(chunks, size: int):
     """Yield (type, body) of each whole block of ``size`` inflated bytes.
 
     Returns True when the last block ends where the bytes do.
@@ -173,10 +173,10 @@ def scan_capture(open_chunks):
     ``open_chunks()`` gives a fresh iterator over the compressed bytes.
     """
     try:
-        size, complete = _measure(open_chunks())
+        size, complete = measure(open_chunks())
     except CaptureFormatError as exc:
         return "failed", str(exc)
-    whole = yield from _blocks(open_chunks(), size)
+    whole = yield from cut_blocks(open_chunks(), size)
     return ("ok" if whole and complete else "truncated"), None
 
 
@@ -258,9 +258,9 @@ def scan_arrow_batches(batches):
             block_no += 1
             size += len(body)
             if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
-                yield _batch(rows, BLOCK_SCHEMA)
+                yield batch_of(rows, BLOCK_SCHEMA)
                 rows, size = [], 0
-    yield _batch(rows, BLOCK_SCHEMA)
+    yield batch_of(rows, BLOCK_SCHEMA)
 
 
 def summarise_arrow_batches(batches, messages: bool = True):
@@ -271,12 +271,12 @@ def summarise_arrow_batches(batches, messages: bool = True):
             try:
                 block_type, body = next(scan)
             except StopIteration as stop:
-                yield _batch([(path, day, *stop.value, *(counts[name] for name in COUNTS))], SUMMARY_SCHEMA)
+                yield batch_of([(path, day, *stop.value, *(counts[name] for name in COUNTS))], SUMMARY_SCHEMA)
                 break
             if messages and (frame := block_frame(block_type, body)) is not None:
                 count_messages(frame, counts)
 
 
-def _batch(rows, schema: pa.Schema) -> pa.RecordBatch:
+def batch_of(rows, schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)

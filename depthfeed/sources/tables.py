@@ -5,6 +5,7 @@ A folder holds one Parquet file (or folder) per table:
 * ``capture_files`` - a binary-file listing: path, modification_time, length, content
 * ``archive_objects`` - the remote archive's catalog: object_name, metadata (JSON)
 * ``feed_labels`` - archive feed labels and their preference: feed_label, priority
+* ``recording_chunks`` - long recordings in pieces: path, chunk_no, content
 * ``ledger`` - completion records of earlier runs
 """
 
@@ -38,6 +39,10 @@ def feed_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_labels")
 
 
+def recording_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "recording_chunks")
+
+
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ledger")
 

@@ -78,3 +78,12 @@ def test_a_capture_that_was_not_read_is_failed(spark):
     stats = spark.createDataFrame([(A, 4, "ok", None)], "path string, row_count long, scan_status string, error string")
     found = {r["trade_date"]: (r["status"], r["row_count"], r["input_deletable"]) for r in backfill.day_outcomes(manifest, stats).collect()}
     assert found == {"2024-01-02": ("converted", 4, True), "2024-01-03": ("failed", None, False), "2024-01-04": ("unavailable", None, False)}
+
+
+def test_archive_synchronised_from_both_sources(spark, small):
+    rows = jobs.sync_message_archive(spark, small).collect()
+    converted = {r["path"]: r["row_count"] for r in jobs.convert_captures(spark, small).where("row_count > 0").collect()}
+    chosen = {r["path"] for r in jobs.prefer_staged(spark, small).where("path is not null").collect()}
+    expected = {(path, "landing", n) for path, n in converted.items() if path.startswith("landing/")}
+    expected |= {(path, "backfill", n) for path, n in converted.items() if path in chosen}
+    assert {(r["source_file"], r["origin"], r["row_count"]) for r in rows} == expected and len(rows) == len(expected)
