@@ -17,16 +17,6 @@ NS_PER_MINUTE = 60 * NS_PER_SECOND
 MESSAGE_TIMESTAMP_OFFSET = 1
 
 
-def floor_div(column: str, divisor: int) -> Column:
-    """Exact floor(column / divisor) of a BIGINT column for a positive divisor.
-
-    Integer division only, so no value can overflow or lose precision.
-    """
-    c = f"`{column}`"
-    d = int(divisor)
-    return F.expr(f"CASE WHEN {c} >= 0 THEN {c} div {d} ELSE -((-({c} + 1)) div {d}) - 1 END")
-
-
 def message_mix(messages: DataFrame) -> DataFrame:
     """Per (trade_date, msg_type): messages and distinct symbols ('' included)."""
     return messages.groupBy("trade_date", "msg_type").agg(
@@ -37,7 +27,7 @@ def message_mix(messages: DataFrame) -> DataFrame:
 
 def peak_message_rate(messages: DataFrame) -> DataFrame:
     """Per day, the busiest whole second (ties: earliest), its count and the day total."""
-    second = floor_div("timestamp", NS_PER_SECOND)
+    second = ordered.floor_div("timestamp", NS_PER_SECOND)
     per_second = (
         messages.select("trade_date", second.alias("second"))
         .groupBy("trade_date", "second")
@@ -226,7 +216,7 @@ def send_to_event_latency(feed_frames: DataFrame) -> DataFrame:
     valid = decoding.valid_messages(decoding.explode_messages(sent, "send_time"))
     latencies = valid.select(
         F.col("path").alias("source_file"),
-        (floor_div("send_time", NS_PER_MINUTE) * NS_PER_MINUTE).alias("minute_start"),
+        (ordered.floor_div("send_time", NS_PER_MINUTE) * NS_PER_MINUTE).alias("minute_start"),
         F.try_subtract("send_time", binary.i64_at(F.col("payload"), MESSAGE_TIMESTAMP_OFFSET)).alias("ns"),
     )
     # Equal latencies are counted first, so a busy minute is shared out before it is put in order.

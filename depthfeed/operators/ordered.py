@@ -27,6 +27,16 @@ def arrival_seq(block_no: Column | str = "block_no", msg_no: Column | str = "msg
     return b * F.lit(65536) + m.cast("bigint")
 
 
+def floor_div(column: str, divisor: int) -> Column:
+    """Exact floor(column / divisor) of a BIGINT column for a positive divisor.
+
+    Integer division only, so no value can overflow or lose precision.
+    """
+    c = f"`{column}`"
+    d = int(divisor)
+    return F.expr(f"CASE WHEN {c} >= 0 THEN {c} div {d} ELSE -((-({c} + 1)) div {d}) - 1 END")
+
+
 def chunk_of(chunk_blocks: int = CHUNK_BLOCKS) -> Column:
     """The chunk of consecutive blocks a row's block_no falls in."""
     return F.expr(f"block_no div {int(chunk_blocks)}")

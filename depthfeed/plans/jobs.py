@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthfeed.operators import activity, book, messages, sessions, trading
+from depthfeed.operators import activity, book, markouts, messages, replay, sessions, trading
 from depthfeed.operators import packets as packet_ops
 from depthfeed.plans import backfill as bf
 from depthfeed.plans import convert, housekeeping, recordings, workspace
@@ -362,17 +362,27 @@ def order_book_replay(spark: SparkSession, folder: str) -> DataFrame:
     return book.order_book_replay(_decode(spark, folder).depth_updates)
 
 
-def _quotes(spark: SparkSession, folder: str) -> DataFrame:
+def _quotes(spark: SparkSession, folder: str, *kinds: int, breaks: bool = True) -> DataFrame:
     workspace.shared_dir(spark)
-    return book.best_quotes(messages.book_events(_decode(spark, folder).raw))
+    events = messages.book_events(_decode(spark, folder).raw)
+    return book.best_quotes(events if breaks else events.where("is_trade_break is not true"), kinds)
 
 
 def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return book.quote_spread_stats(_quotes(spark, folder))
+    return book.quote_spread_stats(_quotes(spark, folder, replay.DEPTH_UPDATE))
 
 
 def trades_asof_top_of_book(spark: SparkSession, folder: str) -> DataFrame:
-    return book.trades_asof_top_of_book(_quotes(spark, folder))
+    return book.trades_asof_top_of_book(_quotes(spark, folder, replay.TRADE))
+
+
+def order_flow_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return book.order_flow_panel(_quotes(spark, folder, replay.DEPTH_UPDATE, replay.TRADE, breaks=False))
+
+
+def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
+    workspace.shared_dir(spark)
+    return markouts.trade_markouts(_decode(spark, folder).messages)
 
 
 # Status, auctions and session events.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 import bruteforce
-from depthfeed.operators import book
+from depthfeed.operators import book, markouts
 from depthfeed.operators import messages as message_ops
 from depthfeed.plans import jobs
 from depthfeed.plans.decoding import CaptureDecode
@@ -149,3 +150,54 @@ def test_quotes_do_not_depend_on_chunking(spark, case, chunk_blocks):
     }
     want = {(r["source_file"], r["block_no"], r["msg_no"]): (bid, ask) for r, bid, ask in before_trades}
     assert got == want
+
+
+def test_order_flow_panel(spark, case):
+    folder, rows = case
+    kept = [r for r in rows if r["msg_type"] in (*DEPTH, "trade_report")]
+    books, groups = {}, {}
+    for r in kept:
+        levels = books.setdefault((r["source_file"], r["symbol"]), {})
+        if r["msg_type"] in DEPTH:
+            levels[r["side"], r["price"]] = r["size"]
+        bid, ask = _best(levels, "B"), _best(levels, "S")
+        key = r["source_file"], r["symbol"], r["timestamp"] // 60_000_000_000 * 60_000_000_000
+        flow = groups.setdefault(key, {"buy": 0, "sell": 0, "other": 0})
+        flow["top"] = bid, levels.get(("B", bid)), ask, levels.get(("S", ask))
+        if r["msg_type"] == "trade_report":
+            side = "buy" if ask is not None and r["price"] >= ask else "sell" if bid is not None and r["price"] <= bid else "other"
+            flow[side] += r["size"]
+    mids = defaultdict(list)
+    for key in sorted(groups):
+        bid, _, ask, _ = groups[key]["top"]
+        mids[key[:2]].append((bid + ask) / 2 if bid is not None and ask is not None and bid < ask else None)
+    want = {}
+    for key in sorted(groups):
+        mid, flow = mids[key[:2]].pop(0), groups[key]
+        want[key] = (*flow["top"], mid, flow["buy"], flow["sell"], flow["other"], next(iter(mids[key[:2]]), None))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in jobs.order_flow_panel(spark, folder).collect()} == want
+
+
+def test_trade_markouts(spark, case, monkeypatch):
+    folder, rows = case
+    monkeypatch.setattr(markouts, "CHUNK_BLOCKS", 40)
+    captures = defaultdict(list)
+    for r in rows:
+        captures[r["source_file"]].append(r)
+    want = {}
+    for capture in captures.values():
+        # The book of each symbol before each row.
+        books, mids = defaultdict(dict), defaultdict(lambda: [(-1, None)])
+        for i, r in enumerate(capture):
+            if r["msg_type"] in DEPTH:
+                levels = books[r["symbol"]]
+                levels[r["side"], r["price"]] = r["size"]
+                bid, ask = _best(levels, "B"), _best(levels, "S")
+                mids[r["symbol"]].append((i, (bid + ask) / 2 if bid is not None and ask is not None and bid < ask else None))
+        before = lambda symbol, i: next(mid for at, mid in reversed(mids[symbol]) if at < i)
+        for i, r in enumerate(capture):
+            if r["msg_type"] == "trade_report":
+                later = [next((j for j in range(i + 1, len(capture)) if capture[j]["timestamp"] > r["timestamp"] + h * 10**9), None) for h in (1, 60, 300)]
+                want[r["source_file"], r["block_no"], r["msg_no"]] = (
+                    r["symbol"], r["timestamp"], r["price"], r["size"], before(r["symbol"], i), *[None if j is None else before(r["symbol"], j) for j in later])
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in jobs.trade_markouts(spark, folder).collect()} == want
