@@ -184,8 +184,11 @@ def identified_languages(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def only_identified(docs: DataFrame, model: Model, score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` in which one language has at least ``score`` of the letters, with all their columns."""
+def only_identified(docs: DataFrame, model: Model, score: float = 1 / 3) -> DataFrame:
+    """The rows of ``docs`` in which one language has at least ``score`` of the letters, with all their columns.
+
+    Texts with a passage or a notice in another language stay; texts without letters and jumbles of many languages go.
+    """
 
     def choose(batches):
         for batch in words.slices(batches):
