@@ -15,22 +15,43 @@ cloudpickle.register_pickle_by_value(pcapng)
 cloudpickle.register_pickle_by_value(walk)
 
 
+#: A capture opened by its location is decoded by one task for each so many compressed bytes. Each of them inflates
+#: all of it, which takes far less time than to decode this much.
+SHARE_BYTES = 256 << 20
+
+
+def _dealt(captures: DataFrame, share_bytes: int | None = None) -> DataFrame:
+    """Captures with a uri, each in a task of its own, or in several that share its blocks.
+
+    Their listing is small, so it would otherwise be one task's work. Captures with content stay where they are.
+    """
+    if "uri" not in captures.columns:
+        return captures
+    length = F.col("length") if share_bytes and "length" in captures.columns else F.lit(0)
+    shares = F.greatest(F.lit(1), F.ceil(length / (share_bytes or 1)).cast("int"))
+    shared = captures.withColumn("shares", shares).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    if shared.isStreaming:
+        return shared.repartition("path", "share")
+    return shared.repartitionByRange(max(1, shared.count()), "path", "share")
+
+
 def scan_blocks(captures: DataFrame) -> DataFrame:
     """Blocks of every capture in file order, each capture ending with a status row.
 
     ``captures`` has path and trade_date, plus either ``content`` (the file's
     bytes, as a binary-file listing gives them) or ``uri`` (a location that the
-    tasks open and stream themselves, for captures of any size).
+    tasks open and stream themselves, for captures of any size) and ``length``.
 
     Result: path, trade_date, block_no, block_type, body, scan_status, error.
     Block rows have NULL scan_status; the last row of each capture has NULL
     block_type and body, and its scan_status is ok, truncated or failed.
 
-    The scan is narrow: each task inflates the captures of its own input split,
-    so parallelism comes from the number of captures and splits. Gzip cannot be
-    split, so one capture is always one task's work.
+    Captures with content are scanned where they are, so parallelism comes from
+    the number of input splits. Those with a uri get a task each, long ones
+    several: gzip cannot be split, so each task inflates the whole capture but
+    returns only its share of the blocks, a run of them at a time.
     """
-    return captures.mapInArrow(pcapng.scan_arrow_batches, pcapng.BLOCK_DDL)
+    return _dealt(captures, SHARE_BYTES).mapInArrow(pcapng.scan_arrow_batches, pcapng.BLOCK_DDL)
 
 
 def summarise_captures(captures: DataFrame, messages: bool = True) -> DataFrame:
@@ -41,7 +62,7 @@ def summarise_captures(captures: DataFrame, messages: bool = True) -> DataFrame:
     unknown_messages, short_messages, decoded. With ``messages=False`` only the
     status is found out and all counts are 0.
     """
-    return captures.mapInArrow(
+    return _dealt(captures).mapInArrow(
         lambda batches: pcapng.summarise_arrow_batches(batches, messages), pcapng.SUMMARY_DDL
     )
 

@@ -53,8 +53,7 @@ WHERE name LIKE '%.pcap.gz' AND regexp_matches(name, '^[0-9]{8}')
 
 
 def capture_sources(files: DataFrame) -> DataFrame:
-    """Captures ready for the block scan: path, trade_date, and uri if ``files`` has it, else content."""
+    """Captures ready for the block scan: path, trade_date, and content, or uri and length where ``files`` has a uri."""
     path = F.col("path")
-    return files.where(is_capture(path)).select(
-        path, name_date(path).alias("trade_date"), "uri" if "uri" in files.columns else "content"
-    )
+    source = [name for name in ("uri", "length") if name in files.columns] if "uri" in files.columns else ["content"]
+    return files.where(is_capture(path)).select(path, name_date(path).alias("trade_date"), *source)

@@ -46,6 +46,8 @@ INFLATE_CHUNK = 1 << 22
 # Output batches are cut at whichever comes first.
 BATCH_ROWS = 8192
 BATCH_BYTES = 16 << 20
+# Consecutive blocks that go to the same task where several share a capture.
+SHARE_BLOCKS = 1 << 12
 
 BLOCK_SCHEMA = pa.schema(
     [
@@ -234,29 +236,38 @@ def _file_chunks(uri: str):
 
 
 def _captures(batches):
-    """(path, trade_date, open_chunks) of each capture. Batches have content (bytes) or uri (a location to open)."""
+    """(path, trade_date, open_chunks, share, shares) of each capture.
+
+    Batches have content (bytes) or uri (a location to open), share and shares.
+    """
     for batch in batches:
         source = "uri" if "uri" in batch.schema.names else "content"
         for i in range(len(batch)):
             value = batch[source][i].as_py()
             chunks = _file_chunks(value) if source == "uri" else _content_chunks(value or b"")
-            yield batch["path"][i].as_py(), batch["trade_date"][i].as_py(), chunks
+            share = (batch["share"][i].as_py(), batch["shares"][i].as_py()) if source == "uri" else (0, 1)
+            yield batch["path"][i].as_py(), batch["trade_date"][i].as_py(), chunks, *share
 
 
 def scan_arrow_batches(batches):
-    """mapInArrow body: captures in, blocks out, each capture ending with its status row."""
+    """mapInArrow body: captures in, blocks out, each capture ending with its status row.
+
+    Of a shared capture only the task's share of the blocks comes out; the first share has the status row.
+    """
     rows, size = [], 0
-    for path, day, open_chunks in _captures(batches):
+    for path, day, open_chunks, share, shares in _captures(batches):
         scan, block_no = scan_capture(open_chunks), 0
         while True:
             try:
                 block_type, body = next(scan)
             except StopIteration as stop:
-                rows.append((path, day, block_no, None, None, *stop.value))
+                if share == 0:
+                    rows.append((path, day, block_no, None, None, *stop.value))
                 break
-            rows.append((path, day, block_no, block_type, body, None, None))
+            if block_no // SHARE_BLOCKS % shares == share:
+                rows.append((path, day, block_no, block_type, body, None, None))
+                size += len(body)
             block_no += 1
-            size += len(body)
             if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
                 yield batch_of(rows, BLOCK_SCHEMA)
                 rows, size = [], 0
@@ -265,7 +276,7 @@ def scan_arrow_batches(batches):
 
 def summarise_arrow_batches(batches, messages: bool = True):
     """mapInArrow body: captures in, one row each with status and, with ``messages``, what the decode keeps."""
-    for path, day, open_chunks in _captures(batches):
+    for path, day, open_chunks, *_ in _captures(batches):
         scan, counts = scan_capture(open_chunks), Counter()
         while True:
             try:
