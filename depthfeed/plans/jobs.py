@@ -141,7 +141,17 @@ def convert_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The merged message table; the missing ranges are written beside it."""
+    return _merge(spark, folder, workspace.run_dir(spark, "merge"))
+
+
+def missing_sequence_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, the unbroken ranges of sequence numbers that all recorders lost."""
     run = workspace.run_dir(spark, "merge")
+    _merge(spark, folder, run)
+    return spark.read.parquet(f"{run}/missing")
+
+
+def _merge(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return recordings.merge_recordings(
         tables.recording_chunks(spark, folder), f"{run}/messages", f"{run}/missing", f"{run}/work"
     )
