@@ -37,6 +37,17 @@ class Template:
     base: bool = False
 
 
+#: Licenses by the names that short notices give them.
+NAMES = [
+    ("mit", "mit license"),
+    ("bsd", "bsd license"),
+    ("bsd", "bsd 2 clause license"),
+    ("bsd", "bsd 3 clause license"),
+    ("bsd", "2 clause bsd license"),
+    ("bsd", "3 clause bsd license"),
+    ("mpl-2.0", "mozilla public license 2 0"),
+]
+
 TEMPLATES = [
     Template("cc-by", "cc by", base=True),
     Template("gpl", "general public license", base=True),
@@ -48,6 +59,8 @@ TEMPLATES = [
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    # "Released under the ...", "subject to the terms of the ...", whatever the verb.
+    *[Template(label, f"{lead} the {name}") for lead in ("under", "terms of") for label, name in NAMES],
 ]
 
 
