@@ -25,6 +25,8 @@ BITS = 16
 SWITCH = 12.0
 #: A language comes into question for a script that this share of its words has.
 SCRIPT_SHARE = 0.01
+#: A language is written in a script that this share of its words has. Fewer may be names, quotations or signs.
+WRITTEN_SHARE = 0.1
 UNKNOWN = "und"
 
 #: Scripts by the first byte of a character in UTF-8.
@@ -42,6 +44,9 @@ for _number, _first in enumerate(SCRIPTS.values()):
     SCRIPT_OF[_first] = _number
 N_SCRIPTS = len(SCRIPTS) + 1
 LETTERS = words.ALPHANUMERIC & ~((np.arange(256) >= 0x30) & (np.arange(256) <= 0x39))
+#: Bytes that begin a letter or a sign outside ASCII, and the bytes of such a character.
+BEGINS = LETTERS & ((np.arange(256) < 0x80) | (np.arange(256) >= 0xC0))
+WIDTH = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 def _triples(cut: words.Words) -> np.ndarray:
@@ -58,6 +63,8 @@ class Model:
     triples: np.ndarray
     #: Which languages come into question for each script: scripts x languages.
     candidates: np.ndarray
+    #: Scripts that some language is written in; all, where no language is known.
+    written: np.ndarray
 
     def word_scores(self, cut: words.Words) -> np.ndarray:
         """words x languages."""
@@ -130,10 +137,12 @@ def train(docs: DataFrame, learn: Column) -> Model:
     table = np.zeros(((1 << BITS) + N_SCRIPTS, len(languages)))
     table[rows["bucket"], np.searchsorted(np.array(languages, object), rows["lang"])] = rows["n"]
     triples, scripts = table[: 1 << BITS] + 0.5, table[1 << BITS :]
-    candidates = scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0))
+    n_words = np.maximum(1, scripts.sum(axis=0))
+    candidates = scripts >= SCRIPT_SHARE * n_words
+    written = (scripts >= WRITTEN_SHARE * n_words).any(axis=1) | (not languages)
     # A script that no language is known for leaves all of them.
     candidates[~candidates.any(axis=1)] = True
-    return Model(languages, np.log(triples / triples.sum(axis=0)), candidates)
+    return Model(languages, np.log(triples / triples.sum(axis=0)), candidates, written)
 
 
 def _labelled(texts: pa.Array, model: Model):
@@ -184,15 +193,39 @@ def identified_languages(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _known_share(cut: words.Words, chosen: np.ndarray, model: Model) -> np.ndarray:
+    """For each text the largest share of its letters that one language has.
+
+    Letters of scripts that no language of the model is written in belong to none.
+    """
+    known = BEGINS & model.written[SCRIPT_OF]
+    foreign = (BEGINS & ~known)[cut.data]
+    at = np.flatnonzero(foreign)
+    width = WIDTH[cut.data[at]]
+    byte = np.repeat(at - np.cumsum(width) + width, width) + np.arange(width.sum())
+    characters = cut.data[byte].tobytes().decode("utf-8", "surrogatepass")
+    foreign[at] = np.fromiter(map(str.isalpha, characters), bool, len(at))
+
+    def in_words(letters):
+        sums = np.concatenate([[0], np.cumsum(letters)])
+        return sums[cut.ends] - sums[cut.starts]
+
+    n_texts, n_languages = len(cut.counts), max(1, len(model.languages))
+    letters = np.bincount(cut.text_of * n_languages + chosen, in_words(known[cut.data]), n_texts * n_languages).reshape(-1, n_languages)
+    every = letters.sum(axis=1) + np.bincount(cut.text_of, in_words(foreign), n_texts)
+    return letters.max(axis=1) / np.maximum(1, every)
+
+
 def only_identified(docs: DataFrame, model: Model, score: float = 1 / 3) -> DataFrame:
     """The rows of ``docs`` in which one language has at least ``score`` of the letters, with all their columns.
 
-    Texts with a passage or a notice in another language stay; texts without letters and jumbles of many languages go.
+    Texts with a passage or a notice in another language stay. Texts without letters, jumbles of many languages
+    and texts mostly in a script that no language of the model is written in go.
     """
 
     def choose(batches):
         for batch in words.slices(batches):
-            _, share, _, _ = _labelled(batch["text"], model)
-            yield batch.filter(pa.array(share >= score))
+            _, share, cut, chosen = _labelled(batch["text"], model)
+            yield batch.filter(pa.array((share > 0) & (_known_share(cut, chosen, model) >= score)))
 
     return docs.mapInArrow(choose, docs.schema)

@@ -38,11 +38,24 @@ def test_mixed_texts_have_spans(spark, documents):
     assert found[904]["lang_pred"] in SYLLABLES
     assert [tuple(s) for s in found[905]["spans"]] == [("aa", 0, 29), ("bb", 30, 90), ("ru", 91, 110)]
     kept = languages.only_identified(docs, model)
-    assert kept.schema == docs.schema and kept.count() == len(rows) - 4
+    # Greek is no language of these texts.
+    assert kept.schema == docs.schema and kept.count() == len(rows) - 5
+
+
+def test_texts_in_unknown_scripts_are_not_kept(documents):
+    rng = random.Random(4)
+    known = [(i, text(rng, lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    latin, russian = text(rng, "aa", 30), text(rng, "ru", 30)
+    kept = [(100, f"{latin} {russian[:40]}"), (101, "“kaka” — “koki” … " * 9), (102, "kaka 🙂🙂🙂🙂🙂🙂🙂🙂🙂🙂🙂🙂")]
+    gone = [(200, russian), (201, f"kaka {russian}"), (202, "— “да” — " * 9), (203, "ქართული ენა"), (204, "中文没有空格"), (205, "🙂")]
+    docs = documents(known + kept + gone)
+    model = languages.train(docs, learn=F.lit(True))
+    assert {r["doc_id"] for r in languages.only_identified(docs, model).collect()} == {row[0] for row in known + kept}
 
 
 def test_nothing_to_learn_from(documents):
     docs = documents([(1, "a b"), (2, None)])
     model = languages.train(docs, learn=F.lit(True))
     assert [r["lang_pred"] for r in languages.identified_languages(docs, model).collect()] == ["und", "und"]
+    assert [r["doc_id"] for r in languages.only_identified(docs, model).collect()] == [1]
     assert languages.identified_languages(docs.limit(0), model).collect() == []
