@@ -32,7 +32,7 @@ NEAR = 2
 SEGMENT = 4 << 20
 #: Words of test items that are searched for at once; more are searched in turns.
 MOST_WORDS = 200_000
-COLUMNS = ["term", "places", "doc_id", "text_hash", "first", "n_words"]
+COLUMNS = ["term", "places", "row", "doc_id", "text_hash", "first", "n_words"]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     Two kinds of rows: words have segment, term (a hash of the word) and
     places (32-bit word positions in the segment, ascending); documents have
-    segment, doc_id, text_hash, first (the place of their first word) and
-    n_words.
+    segment, row (their number in the segment), doc_id, text_hash, first (the
+    place of their first word) and n_words.
     """
 
     def postings(batches):
@@ -58,7 +58,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             )
             of_words = {"term": pa.array(terms[bounds[:-1]].view(np.int64)), "places": places}
             of_texts = {
-                "doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                "row": pa.array(np.arange(len(batch))), "doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
                 "first": pa.array(cut.first[:-1], pa.int64()), "n_words": pa.array(cut.counts, pa.int64()),
             }
             for columns, empty in ((of_words, of_texts), (of_texts, of_words)):
@@ -67,7 +67,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"segment": pa.array(np.full(n, segment))} | {c: columns[c] for c in COLUMNS})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"segment bigint, term bigint, places binary, doc_id {id_type}, text_hash bigint, first bigint, n_words bigint"
+    schema = f"segment bigint, term bigint, places binary, row bigint, doc_id {id_type}, text_hash bigint, first bigint, n_words bigint"
     return written(identified(docs).mapInArrow(postings, schema), "word-index")
 
 
@@ -123,7 +123,7 @@ def search(index: DataFrame, items: DataFrame) -> DataFrame:
         return parts[0]
     spans = F.array_sort(F.flatten(F.collect_list("spans")))
     ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    merged = reduce(DataFrame.unionByName, parts).groupBy("segment", "first", "doc_id", "text_hash", "n_words")
+    merged = reduce(DataFrame.unionByName, parts).groupBy("segment", "row", "doc_id", "text_hash", "n_words")
     found = merged.agg(spans.alias("spans"), ids("items"), ids("near_items"))
     # Stretches that touch or overlap become one.
     join = lambda done, span: F.when(
@@ -164,8 +164,7 @@ def _search(index: DataFrame, phrases: Phrases) -> DataFrame:
     def search_segment(segment: pa.Table) -> pa.Table:
         of_words = segment.filter(pc.is_valid(segment["term"]))
         lists = {t: np.frombuffer(p, np.int32) for t, p in zip(of_words["term"].to_pylist(), of_words["places"].to_pylist())}
-        # Texts without words begin where the next text does and come before it.
-        docs = segment.filter(pc.is_null(segment["term"])).sort_by([("first", "ascending"), ("n_words", "ascending")])
+        docs = segment.filter(pc.is_null(segment["term"])).sort_by("row")
         first, n_words = docs["first"].to_numpy(), docs["n_words"].to_numpy()
         covered = np.zeros(int(n_words.sum()) + 1, np.int64)
         items, near_items = defaultdict(set), defaultdict(set)
@@ -187,13 +186,13 @@ def _search(index: DataFrame, phrases: Phrases) -> DataFrame:
             spans.append([{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])])
         spans = pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
         ids = lambda found: pa.array([sorted({names[i] for i in found.get(d, ())}) for d in range(len(docs))], pa.list_(pa.string()))
-        docs = docs.select(["segment", "first", "doc_id", "text_hash", "n_words"])
+        docs = docs.select(["segment", "row", "doc_id", "text_hash", "n_words"])
         return docs.append_column("spans", spans).append_column("items", ids(items)).append_column("near_items", ids(near_items))
 
     id_type = index.schema["doc_id"].dataType.simpleString()
     return needed.drop("wanted").groupBy("segment").applyInArrow(
         search_segment,
-        f"segment bigint, first bigint, doc_id {id_type}, text_hash bigint, n_words bigint, "
+        f"segment bigint, row bigint, doc_id {id_type}, text_hash bigint, n_words bigint, "
         "spans array<struct<first:bigint,last:bigint>>, items array<string>, near_items array<string>",
     )
 
