@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthfeed.llm import languages, licenses, mixing, neighbours, phrases, quality, simhash, tokens, urls, warc
+from depthfeed.llm import (
+    conversations,
+    languages,
+    licenses,
+    minmax,
+    mixing,
+    neighbours,
+    phrases,
+    quality,
+    simhash,
+    spelling,
+    tokens,
+    urls,
+    warc,
+)
 from depthfeed.sources.tables import read_table
 
 
@@ -71,3 +85,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each one shares most of its word sequences with."""
+    return minmax.near_copies(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it may be a variant of."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
+
+
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct beginning of the conversations: who shares it, and what sharing it saves."""
+    return conversations.described_tree(read_table(spark, folder, "conversations"))
