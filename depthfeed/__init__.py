@@ -6,6 +6,15 @@ messages, decode thirteen message types into a flat typed table, publish that
 table as Parquet partitioned by trading day, and keep a ledger of which days
 are done. Analytics over the decoded messages (bars, books, auctions, session
 events) build on the same DataFrames.
+
+Functions that run inside tasks travel with the job, so executors need
+pyarrow, pandas and numpy but not this package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

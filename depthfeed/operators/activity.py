@@ -10,9 +10,9 @@ from depthfeed.functions import binary
 from depthfeed.functions.layouts import FRAME_SEND_TIME_OFFSET, FRAME_SEQUENCE_OFFSET
 from depthfeed.operators import messages as decoding
 from depthfeed.operators import ordered, packets
+from depthfeed.operators.trading import minute_start
 
 NS_PER_SECOND = 1_000_000_000
-NS_PER_MINUTE = 60 * NS_PER_SECOND
 #: Where a message's payload has its timestamp, whatever its type.
 MESSAGE_TIMESTAMP_OFFSET = 1
 
@@ -126,13 +126,13 @@ def hot_symbol_daily_profile(messages: DataFrame) -> DataFrame:
 def out_of_order_messages(messages: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOCKS) -> DataFrame:
     """Messages whose timestamp is below the largest earlier timestamp of the capture.
 
-    lag_ns is that largest earlier timestamp minus the message's own.
+    lag_ns is that largest earlier timestamp minus the message's own, NULL where a BIGINT can't hold it.
     """
     base = messages.select("source_file", "block_no", "msg_no", "msg_type", "timestamp")
     with_max = ordered.max_before(base, ["source_file"], "timestamp", "earlier_max", chunk_blocks)
     return with_max.where(F.col("timestamp") < F.col("earlier_max")).select(
         "source_file", "block_no", "msg_no", "msg_type",
-        (F.col("earlier_max") - F.col("timestamp")).alias("lag_ns"),
+        F.try_subtract("earlier_max", "timestamp").alias("lag_ns"),
     )
 
 
@@ -216,7 +216,7 @@ def send_to_event_latency(feed_frames: DataFrame) -> DataFrame:
     valid = decoding.valid_messages(decoding.explode_messages(sent, "send_time"))
     latencies = valid.select(
         F.col("path").alias("source_file"),
-        (ordered.floor_div("send_time", NS_PER_MINUTE) * NS_PER_MINUTE).alias("minute_start"),
+        minute_start(F.col("send_time")).alias("minute_start"),
         F.try_subtract("send_time", binary.i64_at(F.col("payload"), MESSAGE_TIMESTAMP_OFFSET)).alias("ns"),
     )
     # Equal latencies are counted first, so a busy minute is shared out before it is put in order.

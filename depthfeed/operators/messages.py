@@ -18,7 +18,6 @@ from __future__ import annotations
 import functools
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +33,6 @@ from depthfeed.functions.layouts import (
     Field,
 )
 
-# Task-side code travels with the function instead of relying on executors
-# being able to import this package.
-cloudpickle.register_pickle_by_value(walk)
-
 @functools.cache
 def _walk_udf():
     walk_start = FRAME_MESSAGES_OFFSET

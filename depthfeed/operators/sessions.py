@@ -26,8 +26,10 @@ def halt_intervals(statuses: DataFrame) -> DataFrame:
     arrival = Window.partitionBy("source_file", "symbol").orderBy("block_no", "msg_no")
     halted = F.col("trading_status") == "halted"
     follows_halt = F.coalesce(F.lag("trading_status").over(arrival) == "halted", F.lit(False))
-    later = arrival.rowsBetween(1, Window.unboundedFollowing)
-    resumed = F.first(F.when(~halted, F.struct("timestamp", "trading_status")), ignorenulls=True).over(later)
+    # From the end backwards, so that the frame grows by a row at a time.
+    backwards = Window.partitionBy("source_file", "symbol").orderBy(F.desc("block_no"), F.desc("msg_no"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    resumed = F.last(F.when(~halted, F.struct("timestamp", "trading_status")), ignorenulls=True).over(later)
     marked = statuses.withColumns({"starts": halted & ~follows_halt, "resumed": resumed})
     return marked.where("starts").select(
         "source_file", "symbol",

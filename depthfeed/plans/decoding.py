@@ -33,6 +33,15 @@ class CaptureDecode:
     def packets(self) -> DataFrame:
         return packets.capture_packets(self.blocks)
 
+    def kept(self, path: str) -> KeptDecode:
+        """The same captures, inflated once more and from then on read as frames from a table at ``path``.
+
+        Its files can be split, so every later step runs in as many tasks as there are, whatever the captures' sizes.
+        """
+        rows = block_scan.frame_rows(self.blocks)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return KeptDecode(rows.sparkSession.read.schema(rows.schema).parquet(path))
+
     @cached_property
     def feed_frames(self) -> DataFrame:
         return packets.filter_feed_packets(self.packets)
@@ -59,3 +68,18 @@ class CaptureDecode:
     @cached_property
     def depth_updates(self) -> DataFrame:
         return messages.price_level_updates(self.raw)
+
+
+class KeptDecode(CaptureDecode):
+    """The chain from a table of frames and status rows on."""
+
+    @cached_property
+    def packets(self) -> DataFrame:
+        return self.files.where("frame is not null").select(
+            "path", "trade_date", "block_no", F.length("frame").alias("frame_length"), "frame"
+        )
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Per capture: its status, and what each rule of the decode kept and dropped."""
+        return block_scan.summarise_frames(self.files)

@@ -268,7 +268,7 @@ def sync_message_archive(spark: SparkSession, folder: str) -> DataFrame:
         work_path=f"{run}/work",
     )
     origin = F.when(F.col("origin") == convert.ARCHIVE, "backfill").otherwise("landing")
-    published = convert.read_messages(spark, f"{run}/messages")
+    published = convert.read_published(spark, f"{run}/messages")
     return published.groupBy("source_file", "trade_date", origin.alias("origin")).agg(F.count("*").alias("row_count"))
 
 

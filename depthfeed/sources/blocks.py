@@ -2,68 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthfeed.functions import walk
+from depthfeed.operators import packets
+from depthfeed.plans import workspace
 from depthfeed.sources import pcapng
 
-# Task-side code travels with the function instead of relying on executors
-# being able to import this package.
-cloudpickle.register_pickle_by_value(pcapng)
-cloudpickle.register_pickle_by_value(walk)
+#: The blocks of captures with more compressed bytes are spread over all tasks; others are decoded where they are cut.
+LONG_BYTES = 256 << 20
+#: Consecutive blocks that stay together when they are spread.
+SPREAD_BLOCKS = 1 << 12
 
 
-#: A capture opened by its location is decoded by one task for each so many compressed bytes. Each of them inflates
-#: all of it, which takes far less time than to decode this much.
-SHARE_BYTES = 256 << 20
+def _alone(located: DataFrame, *keys: str) -> DataFrame:
+    """A small table of work with a task for each row."""
+    if located.isStreaming:
+        return located.repartition(*keys)
+    return located.repartitionByRange(max(1, located.count()), *keys)
 
 
-def _dealt(captures: DataFrame, share_bytes: int | None = None) -> DataFrame:
-    """Captures with a uri, each in a task of its own, or in several that share its blocks.
-
-    Their listing is small, so it would otherwise be one task's work. Captures with content stay where they are.
-    """
-    if "uri" not in captures.columns:
-        return captures
-    length = F.col("length") if share_bytes and "length" in captures.columns else F.lit(0)
-    shares = F.greatest(F.lit(1), F.ceil(length / (share_bytes or 1)).cast("int"))
-    shared = captures.withColumn("shares", shares).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    if shared.isStreaming:
-        return shared.repartition("path", "share")
-    return shared.repartitionByRange(max(1, shared.count()), "path", "share")
+def _scan_located(captures: DataFrame) -> DataFrame:
+    """Blocks of captures that tasks open themselves: surveyed by a task each, then cut by a task for each segment."""
+    surveys = _alone(captures, "path").mapInArrow(pcapng.survey_arrow_batches, pcapng.SEGMENT_DDL)
+    if not captures.isStreaming:
+        workspace.shared_dir(captures.sparkSession)
+        surveys = surveys.checkpoint()
+    status = surveys.where("scan_status is not null").select(
+        "path", "trade_date", "block_no", F.lit(None).cast("bigint").alias("block_type"), F.lit(None).cast("binary").alias("body"),
+        "scan_status", "error",
+    )
+    cut = lambda segments: _alone(segments, "path", "start").mapInArrow(pcapng.cut_arrow_batches, pcapng.BLOCK_DDL)
+    segments = surveys.where("scan_status is null")
+    if captures.isStreaming or "length" not in captures.columns:
+        return cut(segments).union(status)
+    long = captures.where(F.col("length") > LONG_BYTES).select("path").distinct()
+    spread = cut(segments.join(long, "path", "left_semi")).repartition("path", F.expr(f"block_no div {SPREAD_BLOCKS}"))
+    return cut(segments.join(long, "path", "left_anti")).union(spread).union(status)
 
 
 def scan_blocks(captures: DataFrame) -> DataFrame:
-    """Blocks of every capture in file order, each capture ending with a status row.
+    """Blocks of every capture, and a status row for each capture.
 
     ``captures`` has path and trade_date, plus either ``content`` (the file's
     bytes, as a binary-file listing gives them) or ``uri`` (a location that the
     tasks open and stream themselves, for captures of any size) and ``length``.
 
     Result: path, trade_date, block_no, block_type, body, scan_status, error.
-    Block rows have NULL scan_status; the last row of each capture has NULL
-    block_type and body, and its scan_status is ok, truncated or failed.
+    Block rows have NULL scan_status; the status row of each capture has NULL
+    block_type and body, its number of blocks as block_no, and its scan_status
+    is ok, truncated or failed.
 
     Captures with content are scanned where they are, so parallelism comes from
-    the number of input splits. Those with a uri get a task each, long ones
-    several: gzip cannot be split, so each task inflates the whole capture but
-    returns only its share of the blocks, a run of them at a time.
+    the number of input splits. Those with a uri are surveyed by a task each.
+    Then another task cuts each, or several where a long capture has several
+    gzip members; the blocks of long captures are spread over all tasks. Either
+    way each capture is inflated twice, however many tasks decode it.
     """
-    return _dealt(captures, SHARE_BYTES).mapInArrow(pcapng.scan_arrow_batches, pcapng.BLOCK_DDL)
+    if "uri" in captures.columns:
+        return _scan_located(captures)
+    return captures.mapInArrow(pcapng.scan_arrow_batches, pcapng.BLOCK_DDL)
 
 
 def summarise_captures(captures: DataFrame, messages: bool = True) -> DataFrame:
-    """One row per capture, from one scan that returns no blocks.
+    """One row per capture, from one scan.
 
     Result: path, trade_date, scan_status, error, frames, frames_dropped (by
     the feed filter), cut_packets (frames with fewer messages than announced),
     unknown_messages, short_messages, decoded. With ``messages=False`` only the
     status is found out and all counts are 0.
     """
-    return _dealt(captures).mapInArrow(
-        lambda batches: pcapng.summarise_arrow_batches(batches, messages), pcapng.SUMMARY_DDL
+    if "uri" in captures.columns:
+        return summarise_frames(frame_rows(scan_blocks(captures) if messages else scan_blocks(captures).where("scan_status is not null")))
+    return captures.mapInArrow(lambda batches: pcapng.summarise_arrow_batches(batches, messages), pcapng.SUMMARY_DDL)
+
+
+def frame_rows(blocks: DataFrame) -> DataFrame:
+    """Blocks reduced to their network frames, with the status rows: path, trade_date, block_no, frame, scan_status, error."""
+    frame = packets.block_frame(F.col("block_type"), F.col("body"))
+    rows = blocks.select("path", "trade_date", "block_no", frame.alias("frame"), "scan_status", "error")
+    return rows.where("frame is not null or scan_status is not null")
+
+
+def summarise_frames(frames: DataFrame) -> DataFrame:
+    """``summarise_captures`` for captures whose ``frame_rows`` are at hand, counted by all tasks that hold some."""
+    counted = frames.where("frame is not null").select("path", "frame").mapInArrow(pcapng.count_arrow_batches, pcapng.COUNT_DDL)
+    totals = counted.groupBy("path").agg(*[F.sum(name).alias(name) for name in pcapng.COUNTS])
+    status = frames.where("scan_status is not null").select("path", "trade_date", "scan_status", "error")
+    return status.join(totals, "path", "left").select(
+        *status.columns, *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in pcapng.COUNTS]
     )
 
 

@@ -2,10 +2,13 @@
 
 Spark has no reader for gzipped pcapng, so this is the one place where the
 package runs its own per-file code. A capture is inflated twice, in bounded
-pieces, whatever its size. The first pass checks the gzip stream and measures
-it; the second cuts it into blocks. Knowing where the stream ends, the second
-pass sees at once whether a block is whole, so a damaged length of any value
-ends the capture there and keeps all earlier blocks.
+pieces, whatever its size. The first pass surveys it: it checks the gzip
+stream, steps from block to block without keeping them, and notes where the
+cut may start. The second pass cuts the whole blocks out. A damaged length of
+any value so ends the capture there and keeps all earlier blocks.
+
+Gzip cannot be entered in the middle, but a new member of a file can. A long
+capture of several members is surveyed once and then cut by several tasks.
 
 * ``ok`` - the inflated stream ended exactly at a block boundary
 * ``truncated`` - it ended inside a block, a block length was under 12, or
@@ -22,6 +25,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 
@@ -46,8 +50,8 @@ INFLATE_CHUNK = 1 << 22
 # Output batches are cut at whichever comes first.
 BATCH_ROWS = 8192
 BATCH_BYTES = 16 << 20
-# Consecutive blocks that go to the same task where several share a capture.
-SHARE_BLOCKS = 1 << 12
+# A task that cuts part of a capture starts at a gzip member at least so many compressed bytes behind the one before.
+SEGMENT_BYTES = 32 << 20
 
 BLOCK_SCHEMA = pa.schema(
     [
@@ -79,40 +83,65 @@ SUMMARY_DDL = "path string, trade_date date, scan_status string, error string, "
     f"{name} bigint" for name in COUNTS
 )
 
+COUNT_SCHEMA = pa.schema([("path", pa.string()), *((name, pa.int64()) for name in COUNTS)])
+COUNT_DDL = "path string, " + ", ".join(f"{name} bigint" for name in COUNTS)
+
+SEGMENT_SCHEMA = pa.schema(
+    [
+        ("path", pa.string()),
+        ("trade_date", pa.date32()),
+        ("uri", pa.string()),
+        ("start", pa.int64()),
+        ("skip", pa.int64()),
+        ("block_no", pa.int64()),
+        ("blocks", pa.int64()),
+        ("scan_status", pa.string()),
+        ("error", pa.string()),
+    ]
+)
+SEGMENT_DDL = (
+    "path string, trade_date date, uri string, start bigint, skip bigint, block_no bigint, blocks bigint, "
+    "scan_status string, error string"
+)
+
 
 class CaptureFormatError(Exception):
     """The bytes are not a readable capture; the file fails, the task does not."""
 
 
-def _inflate(chunks):
+def _inflate(chunks, members: list | None = None):
     """Yield the inflated bytes of a stream of one or more gzip members.
 
     Returns True when the input ended at the end of a member and False when it
     stopped inside one (a cut file). Zeros after a member are padding. Raises
-    CaptureFormatError on bad gzip data.
+    CaptureFormatError on bad gzip data. ``members`` gets the place of each
+    member: its first byte in the input, and in what comes out.
     """
-    inflater = None
-    seen_any = False
+    inflater, begun = None, False
+    read = made = 0
     for chunk in chunks:
         data = bytes(chunk)
+        read += len(data)
         while data:
             if inflater is None:
-                if seen_any and not (data := data.lstrip(b"\0")):
+                if begun and not (data := data.lstrip(b"\0")):
                     break
-                inflater = zlib.decompressobj(31)
-            seen_any = True
+                inflater, begun = zlib.decompressobj(31), True
+                if members is not None:
+                    members.append((read - len(data), made))
             try:
                 out = inflater.decompress(data, INFLATE_CHUNK)
             except zlib.error as exc:
                 raise CaptureFormatError(f"gzip: {exc}") from None
             if out:
+                made += len(out)
                 yield out
             if inflater.eof:
                 data = inflater.unused_data
                 inflater = None
             else:
                 data = inflater.unconsumed_tail
-    if not seen_any:
+    if not read:
         raise CaptureFormatError("empty file")
     if inflater is None:
         return True
@@ -125,48 +154,76 @@ def _inflate(chunks):
     return False
 
 
-def measure(chunks) -> tuple[int, bool]:
-    """The inflated size of a capture, and whether its gzip stream is whole."""
-    size, head, stream = 0, b"", _inflate(chunks)
-    while True:
+@dataclass
+class Survey:
+    """What the first pass finds out about a capture.
+
+    ``segments`` are runs of blocks that can be cut apart from each other: the
+    byte of the file to start at, the inflated bytes to leave out there, the
+    number of the first block, and how many there are.
+    """
+
+    segments: list[tuple[int, int, int, int]]
+    status: str
+
+
+def survey(chunks) -> Survey:
+    """Check a capture and count its whole blocks, without keeping them."""
+    members, starts = [], []
+    stream, complete = _inflate(chunks, members), None
+    head, rest, size, following, n, damaged, seen = b"", b"", 0, 0, 0, False, 0
+    while complete is None:
         try:
             piece = next(stream)
         except StopIteration as stop:
             complete = bool(stop.value)
             break
-        size += len(piece)
         if len(head) < 12:
             head += piece[:12]
+        # ``data`` begins at byte ``base``, the next block at byte ``following``.
+        base, data = size - len(rest), rest + piece if rest else piece
+        size += len(piece)
+        while not damaged and following + 8 <= size:
+            while seen < len(members) and members[seen][1] <= following:
+                at, made = members[seen]
+                if not starts or at - starts[-1][0] >= SEGMENT_BYTES:
+                    starts.append((at, following - made, n))
+                seen += 1
+            length = struct.unpack_from("<I", data, following - base + 4)[0]
+            damaged = length < 12
+            if not damaged:
+                following += length
+                n += 1
+        rest = b"" if damaged or following >= size else data[following - base :]
     if len(head) < 12:
         raise CaptureFormatError("no pcapng section header")
     block_type, _, magic = struct.unpack_from("<III", head)
     if block_type != SECTION_HEADER_TYPE or magic != BYTE_ORDER_MAGIC:
         raise CaptureFormatError("not a little-endian pcapng section header")
-    return size, complete
-
+    n -= following > size
+    ends = [first for _, _, first in starts[1:]] + [n]
+    segments = [(at, skip, first, end - first) for (at, skip, first), end in zip(starts, ends) if end > first]
+    return Survey(segments, "ok" if complete and not damaged and following == size else "truncated")
 
-def cut_blocks(chunks, size: int):
-    """Yield (type, body) of each whole block of ``size`` inflated bytes.
 
-    Returns True when the last block ends where the bytes do.
-    """
-    buf, pos, left = bytearray(), 0, size
+def cut_blocks(chunks, n: int, skip: int = 0):
+    """Yield (type, body) of ``n`` whole blocks that begin ``skip`` inflated bytes into the stream."""
+    buf, pos = bytearray(), skip
     stream = _inflate(chunks)
-    while left >= 8:
-        while len(buf) - pos < 8:
+    for _ in range(n):
+        while len(buf) < pos + 8:
+            if pos >= len(buf):
+                pos -= len(buf)
+                buf.clear()
             buf += next(stream)
         block_type, length = struct.unpack_from("<II", buf, pos)
-        if length < 12 or length > left:
-            return False
-        while len(buf) - pos < length:
+        while len(buf) < pos + length:
             buf += next(stream)
         yield block_type, bytes(buf[pos + 8 : pos + length])
         pos += length
-        left -= length
         if pos > READ_CHUNK:
             del buf[:pos]
             pos = 0
-    return left == 0
 
 
 def scan_capture(open_chunks):
@@ -175,11 +232,11 @@ def scan_capture(open_chunks):
     ``open_chunks()`` gives a fresh iterator over the compressed bytes.
     """
     try:
-        size, complete = measure(open_chunks())
+        found = survey(open_chunks())
     except CaptureFormatError as exc:
         return "failed", str(exc)
-    whole = yield from cut_blocks(open_chunks(), size)
-    return ("ok" if whole and complete else "truncated"), None
+    yield from cut_blocks(open_chunks(), sum(n for *_, n in found.segments))
+    return found.status, None
 
 
 def block_frame(block_type: int, body: bytes) -> bytes | None:
@@ -220,63 +277,93 @@ def _content_chunks(content: bytes):
     return open_chunks
 
 
-def _file_chunks(uri: str):
-    def open_chunks():
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(uri)
-
-        def chunks():
-            with filesystem.open_input_stream(path, compression=None) as stream:
-                while block := stream.read(READ_CHUNK):
-                    yield block
+def file_chunks(uri: str, start: int = 0):
+    """The bytes of a file from ``start`` on, whatever file system it is in."""
+    from pyarrow import fs
 
-        return chunks()
-    return open_chunks
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    with filesystem.open_input_file(path) as file:
+        file.seek(start)
+        while block := file.read(READ_CHUNK):
+            yield block
 
 
 def _captures(batches):
-    """(path, trade_date, open_chunks, share, shares) of each capture.
-
-    Batches have content (bytes) or uri (a location to open), share and shares.
-    """
+    """(path, trade_date, open_chunks) of each capture, whose bytes are in the batch."""
     for batch in batches:
-        source = "uri" if "uri" in batch.schema.names else "content"
         for i in range(len(batch)):
-            value = batch[source][i].as_py()
-            chunks = _file_chunks(value) if source == "uri" else _content_chunks(value or b"")
-            share = (batch["share"][i].as_py(), batch["shares"][i].as_py()) if source == "uri" else (0, 1)
-            yield batch["path"][i].as_py(), batch["trade_date"][i].as_py(), chunks, *share
+            yield batch["path"][i].as_py(), batch["trade_date"][i].as_py(), _content_chunks(batch["content"][i].as_py() or b"")
+
+
+def block_batches(found):
+    """Arrow batches of (path, trade_date, block_no, block_type, body, scan_status, error) rows."""
+    rows, size = [], 0
+    for row in found:
+        rows.append(row)
+        size += len(row[4] or b"")
+        if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield batch_of(rows, BLOCK_SCHEMA)
+            rows, size = [], 0
+    yield batch_of(rows, BLOCK_SCHEMA)
 
 
 def scan_arrow_batches(batches):
-    """mapInArrow body: captures in, blocks out, each capture ending with its status row.
+    """mapInArrow body: captures in, blocks out, each capture ending with its status row."""
+
+    def rows():
+        for path, day, open_chunks in _captures(batches):
+            scan, block_no = scan_capture(open_chunks), 0
+            while True:
+                try:
+                    block_type, body = next(scan)
+                except StopIteration as stop:
+                    yield path, day, block_no, None, None, *stop.value
+                    break
+                yield path, day, block_no, block_type, body, None, None
+                block_no += 1
 
-    Of a shared capture only the task's share of the blocks comes out; the first share has the status row.
-    """
-    rows, size = [], 0
-    for path, day, open_chunks, share, shares in _captures(batches):
-        scan, block_no = scan_capture(open_chunks), 0
-        while True:
+    return block_batches(rows())
+
+
+def survey_arrow_batches(batches):
+    """mapInArrow body: captures by location in, their segments out, each capture ending with its status row."""
+    for batch in batches:
+        for path, day, uri in zip(*(batch[name].to_pylist() for name in ("path", "trade_date", "uri"))):
             try:
-                block_type, body = next(scan)
-            except StopIteration as stop:
-                if share == 0:
-                    rows.append((path, day, block_no, None, None, *stop.value))
-                break
-            if block_no // SHARE_BLOCKS % shares == share:
-                rows.append((path, day, block_no, block_type, body, None, None))
-                size += len(body)
-            block_no += 1
-            if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
-                yield batch_of(rows, BLOCK_SCHEMA)
-                rows, size = [], 0
-    yield batch_of(rows, BLOCK_SCHEMA)
+                found, error = survey(file_chunks(uri)), None
+            except CaptureFormatError as exc:
+                found, error = Survey([], "failed"), str(exc)
+            total = sum(n for *_, n in found.segments)
+            rows = [(path, day, uri, *segment, None, None) for segment in found.segments]
+            yield batch_of([*rows, (path, day, uri, None, None, total, None, found.status, error)], SEGMENT_SCHEMA)
+
+
+def cut_arrow_batches(batches):
+    """mapInArrow body: segments in, their blocks out."""
+
+    def rows():
+        for batch in batches:
+            for segment in batch.to_pylist():
+                cut = cut_blocks(file_chunks(segment["uri"], segment["start"]), segment["blocks"], segment["skip"])
+                for block_no, (block_type, body) in enumerate(cut, segment["block_no"]):
+                    yield segment["path"], segment["trade_date"], block_no, block_type, body, None, None
+
+    return block_batches(rows())
+
+
+def count_arrow_batches(batches):
+    """mapInArrow body: frames in (path, frame), for each run of them what the decode keeps and drops."""
+    for batch in batches:
+        counts: dict[str, Counter] = {}
+        for path, frame in zip(batch["path"].to_pylist(), batch["frame"].to_pylist()):
+            count_messages(frame, counts.setdefault(path, Counter()))
+        rows = [(path, *(found[name] for name in COUNTS)) for path, found in counts.items()]
+        yield batch_of(rows, COUNT_SCHEMA)
 
 
 def summarise_arrow_batches(batches, messages: bool = True):
     """mapInArrow body: captures in, one row each with status and, with ``messages``, what the decode keeps."""
-    for path, day, open_chunks, *_ in _captures(batches):
+    for path, day, open_chunks in _captures(batches):
         scan, counts = scan_capture(open_chunks), Counter()
         while True:
             try:

@@ -40,3 +40,8 @@ def listing(spark, files: dict[str, bytes]):
     return spark.createDataFrame(rows, "path string, length long, content binary").selectExpr(
         "path", "timestamp_ntz'2024-01-03 20:00:00' AS modification_time", "length", "content"
     )
+
+
+def update(timestamp: int, symbol: str, size: int, price: int, side: str = "B") -> bytes:
+    """A price-level update of the bid or the ask side."""
+    return (b"8" if side == "B" else b"5") + b"\1" + struct.pack("<q8sIq", timestamp, symbol.encode().ljust(8), size, price)
