@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from depthfeed.operators import activity, book, markouts, messages, replay, sessions, trading
 from depthfeed.operators import packets as packet_ops
 from depthfeed.plans import backfill as bf
-from depthfeed.plans import convert, housekeeping, recordings, workspace
+from depthfeed.plans import convert, housekeeping, recordings, versions, workspace
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import captures, tables
 from depthfeed.streaming import ingest
@@ -132,6 +132,11 @@ def publish_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def versioned_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every day, one for each date on which captures with messages landed."""
+    return versions.publish_landed(tables.capture_files(spark, folder), workspace.run_dir(spark, "versions"))
+
+
 # Long recordings.
 
 def convert_recordings(spark: SparkSession, folder: str) -> DataFrame:
