@@ -20,6 +20,7 @@ from depthfeed.plans import convert, housekeeping, recordings, versions, workspa
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import captures, tables
 from depthfeed.streaming import ingest
+from depthfeed.streaming import recordings as arriving
 
 BACKFILL_START = "2024-01-01"
 BACKFILL_END = "2024-03-31"
@@ -162,6 +163,14 @@ def _merge(spark: SparkSession, folder: str, run: str) -> DataFrame:
     )
 
 
+def stream_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """What came of each recording whose chunks arrived as a stream, and how many chunks it still lacks."""
+    root = workspace.run_dir(spark, "stream-recordings")
+    arriving.stream_recordings(ingest.listing_stream(spark, folder, "recording_chunks"), root, f"{root}/checkpoint").awaitTermination()
+    arriving.publish_arrived(spark, root)
+    return arriving.recording_results(spark, root)
+
+
 # Archive housekeeping.
 
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
