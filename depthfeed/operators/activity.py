@@ -169,6 +169,31 @@ def duplicate_packets(blocks: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_captures(feed_frames: DataFrame) -> DataFrame:
+    """Pairs of captures that hold the same packets, however their files differ.
+
+    Result: path_a and path_b (in binary order), packets_a and packets_b
+    (distinct ones), common_packets, share (of the smaller capture's packets).
+
+    Packets are told apart by their MD5, a 64-bit hash and their length. What
+    is paired up are not packets but groups of captures: all packets that the
+    same captures hold count as one row before any pair is made.
+    """
+    frame = F.col("frame")
+    held = feed_frames.select("path", F.md5(frame).alias("md5"), F.xxhash64(frame).alias("xx"), "frame_length").distinct()
+    groups = held.groupBy("md5", "xx", "frame_length").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    groups = groups.groupBy("paths").agg(F.count("*").alias("n"))
+    totals = groups.select(F.explode("paths").alias("path"), "n").groupBy("path").agg(F.sum("n").alias("packets"))
+    pairs = groups.where("size(paths) > 1").select("n", "paths", F.posexplode("paths").alias("at", "path_a"))
+    pairs = pairs.select("n", "path_a", F.explode(F.slice("paths", F.col("at") + 2, F.size("paths"))).alias("path_b"))
+    common = pairs.groupBy("path_a", "path_b").agg(F.sum("n").alias("common_packets"))
+    named = lambda side: totals.select(F.col("path").alias(f"path_{side}"), F.col("packets").alias(f"packets_{side}"))
+    return common.join(named("a"), "path_a").join(named("b"), "path_b").select(
+        "path_a", "path_b", "packets_a", "packets_b", "common_packets",
+        (F.col("common_packets") / F.least("packets_a", "packets_b")).alias("share"),
+    )
+
+
 def sequence_gaps(feed_frames: DataFrame, chunk_blocks: int = ordered.CHUNK_BLOCKS) -> DataFrame:
     """Feed frames whose first sequence number breaks the capture's run.
 

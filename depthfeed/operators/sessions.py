@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from depthfeed.functions.layouts import ENUMS
+from depthfeed.operators import ordered
+
+#: Trades and halts are joined within so many nanoseconds: five minutes.
+HALT_BUCKET_NS = 300_000_000_000
 
 MILESTONES = list(ENUMS["system_event"][0].values())
 
@@ -40,6 +44,32 @@ def halt_intervals(statuses: DataFrame) -> DataFrame:
     )
 
 
+def trades_during_halts(trades: DataFrame, halts: DataFrame, bucket_ns: int = HALT_BUCKET_NS) -> DataFrame:
+    """Trade reports stamped while their symbol was halted, with all halts that cover them.
+
+    ``trades`` are those of ``messages.trades``, ``halts`` those of
+    ``halt_intervals`` with their trade_date. A halt covers the times from
+    start_ts up to but not including end_ts, or without end if that is NULL,
+    in all captures of its trade_date. Result: the trade's columns, halts (how
+    many cover it), halted_since (their first start) and halted_until (their
+    last end, NULL if one has none).
+
+    Trades and halts meet in buckets of time. A halt goes to the buckets in
+    which its symbol has trades, so a very long one costs no more than they do.
+    """
+    reports = trades.where("not is_trade_break").withColumn("bucket", ordered.floor_div("timestamp", bucket_ns))
+    spans = halts.where("end_ts is null or end_ts > start_ts").groupBy("trade_date", "symbol", "start_ts", "end_ts").agg(F.count("*").alias("n"))
+    spans = spans.withColumns({"from": ordered.floor_div("start_ts", bucket_ns), "to": ordered.floor_div("end_ts", bucket_ns)})
+    busy = reports.select("trade_date", "symbol", "bucket").distinct()
+    placed = spans.join(busy, ["trade_date", "symbol"]).where("bucket >= from and (to is null or bucket <= to)")
+    columns = ["trade_date", "source_file", "block_no", "msg_no", "symbol", "timestamp", "price", "size"]
+    covered = reports.join(placed, ["trade_date", "symbol", "bucket"]).where("timestamp >= start_ts and (end_ts is null or timestamp < end_ts)")
+    return covered.groupBy(*columns).agg(
+        F.sum("n").alias("halts"), F.min("start_ts").alias("halted_since"),
+        F.when(F.count("end_ts") == F.count("*"), F.max("end_ts")).alias("halted_until"),
+    )
+
+
 def auction_summary(auctions: DataFrame) -> DataFrame:
     """Per (trade_date, symbol, auction_type): messages, max paired shares, last indicative price."""
     return auctions.groupBy("trade_date", "symbol", "auction_type").agg(

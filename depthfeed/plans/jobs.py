@@ -17,6 +17,7 @@ from depthfeed.operators import activity, book, markouts, messages, replay, sess
 from depthfeed.operators import packets as packet_ops
 from depthfeed.plans import backfill as bf
 from depthfeed.plans import convert, housekeeping, recordings, versions, workspace
+from depthfeed.plans import symbol_archive as symbols
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import captures, tables
 from depthfeed.streaming import ingest
@@ -138,6 +139,13 @@ def versioned_days(spark: SparkSession, folder: str) -> DataFrame:
     return versions.publish_landed(tables.capture_files(spark, folder), workspace.run_dir(spark, "versions"))
 
 
+def symbol_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What a message table made for looking up single symbols holds of each."""
+    run = workspace.run_dir(spark, "symbols")
+    symbols.write_symbol_archive(_decode(spark, folder).kept(f"{run}/frames").messages, f"{run}/messages")
+    return symbols.symbols_held(symbols.read_symbol_archive(spark, f"{run}/messages"))
+
+
 # Long recordings.
 
 def convert_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +380,11 @@ def duplicate_packets(spark: SparkSession, folder: str) -> DataFrame:
     return activity.duplicate_packets(_decode(spark, folder).blocks)
 
 
+def overlapping_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of captures that hold the same packets although their files differ."""
+    return activity.overlapping_captures(_decode(spark, folder).feed_frames)
+
+
 # Books.
 
 def book_levels_eod(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,6 +428,13 @@ def halt_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.halt_intervals(_decode(spark, folder).projection("trading_statuses"))
 
 
+def trades_during_halts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade reports stamped while their symbol was halted, whichever capture recorded the halt."""
+    decode = _decode(spark, folder)
+    halts = sessions.halt_intervals(decode.projection("trading_statuses"))
+    return sessions.trades_during_halts(decode.trades, halts.withColumn("trade_date", captures.name_date(F.col("source_file"))))
+
+
 def auction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.auction_summary(_decode(spark, folder).projection("auctions"))
 
