@@ -109,5 +109,9 @@ def text_at(b: Column, offset: int, width: int) -> Column:
 
     Leading spaces and NUL bytes are kept.
     """
-    raw = F.try_validate_utf8(F.substring(b, offset + 1, width).cast("string"))
-    return F.coalesce(F.regexp_replace(raw, _TRAILING_WHITE_SPACE, ""), F.lit(""))
+    return trimmed_text(F.substring(b, offset + 1, width))
+
+
+def trimmed_text(b: Column) -> Column:
+    """Bytes read as ``text_at`` reads a text field."""
+    return F.coalesce(F.regexp_replace(F.try_validate_utf8(b.cast("string")), _TRAILING_WHITE_SPACE, ""), F.lit(""))

@@ -13,7 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthfeed.operators import activity, book, markouts, messages, replay, sessions, trading
+from depthfeed.operators import (
+    activity,
+    book,
+    clocks,
+    dated,
+    markouts,
+    messages,
+    prices,
+    replay,
+    sessions,
+    trading,
+)
 from depthfeed.operators import packets as packet_ops
 from depthfeed.plans import backfill as bf
 from depthfeed.plans import convert, housekeeping, recordings, versions, workspace
@@ -113,6 +124,11 @@ def decode_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
     return convert.decode_drop_counts(convert.capture_summary(tables.capture_files(spark, folder)))
 
 
+def decode_by_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of all types that a table of dated layouts describes, with their fields by name."""
+    return dated.decode_by_layout(_decode(spark, folder).raw, dated.layout_table(spark))
+
+
 # Conversion and publishing.
 
 def convert_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +195,12 @@ def stream_recordings(spark: SparkSession, folder: str) -> DataFrame:
     return arriving.recording_results(spark, root)
 
 
+def recorder_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The clock error and drift of each recorder against the feed's send times."""
+    run = workspace.run_dir(spark, "clocks")
+    return clocks.recorder_clocks(clocks.packet_delays(recordings.recording_blocks(tables.recording_chunks(spark, folder), run)))
+
+
 # Archive housekeeping.
 
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,6 +360,21 @@ def trade_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return trading.trade_size_quantiles_approx(_decode(spark, folder).trades)
 
 
+# Prices over many days.
+
+def adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Official closes, adjusted for splits and other corporate actions."""
+    decode = _decode(spark, folder).kept(f"{workspace.run_dir(spark, 'closes')}/frames")
+    closes = sessions.closing_auction_vs_official(messages.closing_events(decode.raw))
+    return prices.adjusted_closes(closes, decode.projection("security_directory"), messages.valid_messages(decode.raw).select("trade_date"))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the daily returns of every two symbols move together."""
+    workspace.shared_dir(spark)
+    return prices.return_correlations(prices.daily_returns(daily_ohlc(spark, folder)).checkpoint())
+
+
 # Message activity.
 
 def message_mix(spark: SparkSession, folder: str) -> DataFrame:
