@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce
-from depthfeed.plans import jobs
+from depthfeed.plans import convert, jobs
+from depthfeed.sources import tables
 
 NS_MINUTE = 60_000_000_000
 NS_SECOND = 1_000_000_000
@@ -345,3 +346,29 @@ def test_sequence_gaps(spark, case, data_dir):
                 }
             expected = seq + count if expected is None else max(expected, seq + count)
     _assert_tables(_collect(jobs.sequence_gaps(spark, folder), ["path", "block_no"]), want)
+
+
+def test_short_sales_and_retail_interest(spark, case):
+    folder, rows = case
+    restricted, retail = {}, {}
+    for r in rows:
+        if r["msg_type"] == "short_sale_status" and r["short_sale_status"] == 1:
+            restricted.setdefault((r["trade_date"], r["symbol"]), []).append(r)
+        if r["msg_type"] == "retail_liquidity":
+            retail.setdefault(r["trade_date"], []).append(r["retail_indicator"])
+    expected = {
+        (*key, min(r["timestamp"] for r in found), len(found), sum(r["short_sale_detail"] == "activated" for r in found))
+        for key, found in restricted.items()
+    }
+    found = jobs.short_sale_restricted(spark, folder).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 0
+    expected = {(day, kind, kinds.count(kind), kinds.count(kind) / len(kinds)) for day, kinds in retail.items() for kind in kinds}
+    found = jobs.retail_interest_share(spark, folder).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 0
+
+
+def test_arrival_statistics_of_the_stream(spark, case):
+    folder, _ = case
+    landed = convert.decode_statistics(tables.capture_files(spark, folder)).where("path like 'landing/%'")
+    expected = convert.capture_stats(landed, tables.capture_files(spark, folder).select("path", "length"))
+    assert sorted(map(repr, jobs.stream_capture_stats(spark, folder).collect())) == sorted(map(repr, expected.collect()))
