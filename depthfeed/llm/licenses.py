@@ -21,7 +21,7 @@ from depthfeed.llm import words
 from depthfeed.llm.rows import identified
 
 GRAM = 2
-#: A template's word pairs are numbered in the bits of a long.
+#: A template's word pairs are numbered in the bits of a long. A longer one is looked for in sections.
 MAX_WORDS = 64
 #: Share of a template's word pairs that a span must hold, and the span's most words for each of the template.
 COVERAGE, STRETCH = 0.8, 1.25
@@ -40,6 +40,7 @@ class Template:
 #: Licenses by the names that short notices give them.
 NAMES = [
     ("mit", "mit license"),
+    ("isc", "isc license"),
     ("bsd", "bsd license"),
     ("bsd", "bsd 2 clause license"),
     ("bsd", "bsd 3 clause license"),
@@ -48,6 +49,12 @@ NAMES = [
     ("mpl-2.0", "mozilla public license 2 0"),
 ]
 
+#: How file headers name a license: "SPDX-License-Identifier: ...".
+IDENTIFIERS = [
+    ("mit", "mit"), ("isc", "isc"), ("apache-2.0", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("mpl-2.0", "mpl 2 0"),
+    ("gpl-notice", "gpl 2 0"), ("gpl-notice", "gpl 3 0"), ("cc-by-sa", "cc by sa 4 0"), ("cc-by-nc", "cc by nc 4 0"),
+]
+
 TEMPLATES = [
     Template("cc-by", "cc by", base=True),
     Template("gpl", "general public license", base=True),
@@ -61,9 +68,24 @@ TEMPLATES = [
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     # "Released under the ...", "subject to the terms of the ...", whatever the verb.
     *[Template(label, f"{lead} the {name}") for lead in ("under", "terms of") for label, name in NAMES],
+    # The name alone, as a heading has it.
+    *[Template(label, name) for label, name in NAMES],
+    *[Template(label, f"spdx license identifier {name}") for label, name in IDENTIFIERS],
+    # How the full texts begin.
+    Template("apache-2.0", "apache license version 2 0 january 2004"),
+    Template("gpl-notice", "gnu general public license version 2 june 1991"),
+    Template("gpl-notice", "gnu general public license version 3 29 june 2007"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
 ]
 
 
+def sections(template: Template) -> list[list[str]]:
+    """The template's words, in parts of similar length where they are too many. A part that is found counts for all."""
+    tokens = template.text.split()
+    n = -(-len(tokens) // MAX_WORDS)
+    return [tokens[len(tokens) * i // n : len(tokens) * (i + 1) // n] for i in range(n)]
+
+
 def _word_pairs(batches):
     """For each text a row with its number of words, and a row for each of its word pairs."""
     for batch in words.slices(batches):
@@ -101,10 +123,10 @@ def _rows(batch, row, n_words, position, gram):
 
 def _template_pairs(spark, templates) -> DataFrame:
     rows = []
-    for number, template in enumerate(templates):
-        tokens = template.text.split()
-        if not GRAM <= len(tokens) <= MAX_WORDS:
-            raise ValueError(f"a template has {GRAM} to {MAX_WORDS} words: {template.text!r}")
+    parts = [(template, tokens) for template in templates for tokens in sections(template) or [[]]]
+    for number, (template, tokens) in enumerate(parts):
+        if len(tokens) < GRAM or template.base and len(template.text.split()) > MAX_WORDS:
+            raise ValueError(f"a template has {GRAM} words or more, a base one up to {MAX_WORDS}: {template.text!r}")
         # A phrase may lose or gain a word in a notice of four; base and shorter phrases may not.
         slack = 0 if template.base else len(tokens) // 4
         rows += [

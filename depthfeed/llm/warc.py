@@ -107,6 +107,8 @@ class Source:
 
     def __init__(self, file):
         self.file, self.start, self.chunk = file, 0, b""
+        file.seek(0, 2)
+        self.size = file.tell()
 
     def read(self, at: int, size: int) -> bytes:
         """``size`` bytes from ``at``, fewer at the end of the file."""
@@ -140,14 +142,36 @@ def _member(source: Source, at: int) -> tuple[bytes, int]:
     return b"".join(parts), end - len(inflater.unused_data)
 
 
-def _plain(source: Source, at: int) -> tuple[bytes, int]:
-    """The uncompressed record at ``at`` and where it ends."""
-    head = source.read(at, LONGEST_HEAD)
-    length = re.search(rb"\r\nContent-Length: *(\d+)\r\n", head[: head.find(HEAD_END) + 2], re.I)
+def _size(head: bytes) -> int:
+    """The bytes of the record that begins with ``head``, by its own account."""
+    length = re.search(rb"\r\nContent-Length: *(\d{1,18})\r\n", head[: head.find(HEAD_END) + 2], re.I)
     if not length:
         raise ValueError("a record has no length")
-    size = head.find(HEAD_END) + len(HEAD_END) + int(length[1]) + len(HEAD_END)
-    return source.read(at, size), at + size
+    return head.find(HEAD_END) + len(HEAD_END) + int(length[1]) + len(HEAD_END)
+
+
+def _plain(source: Source, at: int) -> tuple[bytes, int]:
+    """The uncompressed record at ``at`` and where it ends."""
+    end = at + _size(source.read(at, LONGEST_HEAD))
+    # Whatever length a damaged record claims, nothing is read before its end has the right mark.
+    if end > source.size or source.read(end - len(HEAD_END), len(HEAD_END)) != HEAD_END:
+        raise ValueError("a record's length is wrong")
+    return source.read(at, end - at), end
+
+
+def _records(content: bytes):
+    """Each record of a gzip member as (fields, None), and (None, reason) where there should be one."""
+    at = 0
+    while 0 <= at < len(content):
+        try:
+            end = at + _size(content[at : at + LONGEST_HEAD])
+            fields = parse(content[at:end])
+        except ValueError as error:
+            yield None, str(error)
+            at = content.find(VERSION, at + 1)
+            continue
+        yield fields, None
+        at = end
 
 
 def parse(content: bytes) -> dict:
@@ -171,15 +195,26 @@ def parse(content: bytes) -> dict:
 
 
 def salvage(source: Source):
-    """Each whole record of an archive as (start, end, fields, None), and each gap as (start, end, None, reason)."""
+    """Each whole record of an archive as (start, end, fields, None), and each gap as (start, end, None, reason).
+
+    Records of one gzip member have its start and end in common. Where only
+    some of them can be read, the member is reported as a gap as well.
+    """
     at, gap, reason = 0, None, None
     while source.read(at, 1):
         try:
             start = source.read(at, len(VERSION))
             if not start.startswith((GZIP, VERSION)):
                 raise ValueError("no record begins here")
-            content, end = (_member if start.startswith(GZIP) else _plain)(source, at)
-            fields = parse(content)
+            if start.startswith(GZIP):
+                content, end = _member(source, at)
+                found = list(_records(content))
+            else:
+                content, end = _plain(source, at)
+                found = [(parse(content), None)]
+            problem = next((problem for _, problem in found if problem), None if found else "a compressed member is empty")
+            if not any(fields for fields, _ in found):
+                raise ValueError(problem)
         except ValueError as error:
             if gap is None:
                 gap, reason = at, str(error)
@@ -191,11 +226,12 @@ def salvage(source: Source):
         if gap is not None:
             yield gap, at, None, reason
             gap = None
-        yield at, end, fields, None
+        yield from ((at, end, fields, None) for fields, _ in found if fields)
+        if problem:
+            yield at, end, None, problem
         at = end
     if gap is not None:
-        source.file.seek(0, 2)
-        yield gap, source.file.tell(), None, reason
+        yield gap, source.size, None, reason
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -204,8 +240,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``archives`` has uri. Result: uri, start and end (bytes in the archive),
     record_type, record_id, url, payload_digest, payload_length, refers_to,
     payload, problem. A gap has a problem and no record; a revisit has no
-    payload. Archives may be compressed by record or not at all. A file that
-    can't be opened fails the task, so that Spark tries again.
+    payload. Archives may be compressed by record, by groups of records that
+    fit into memory, or not at all. A file that can't be opened fails the task, so that Spark tries again.
     """
     names = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri",
              "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
