@@ -21,6 +21,8 @@ from depthfeed.llm.shared import checkpointed
 NEAREST = 10
 #: Queries and candidates of a block.
 QUERIES, CANDIDATES = 256, 4096
+#: Blocks of candidates that lie together where there are many, so that queries are sent there once for all of them.
+LOT_BLOCKS = 64
 #: Blocks of queries whose nearest a task keeps at once while it merges.
 KEPT = 64
 #: Pairs that are computed in double precision at once.
@@ -62,9 +64,20 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
     return packed.withColumn("block", F.xxhash64("ids"))
 
 
+def lots_of(blocks: int, tasks: int) -> int:
+    """How many lots the blocks of candidates are dealt to: enough for all tasks, but few of many blocks each."""
+    return max(1, min(blocks, 4 * tasks), -(-blocks // LOT_BLOCKS))
+
+
+def _power(largest: np.ndarray) -> np.ndarray:
+    """A power of two close above the numbers. To divide by it is exact."""
+    return np.exp2(np.clip(np.frexp(largest)[1], -1021, 1023).astype(np.float64))
+
+
 def _rounded(vectors: np.ndarray):
     """Vectors as 8-bit numbers and a scale, with the lengths of the vectors, of the rounded ones and of the error."""
-    scale = np.abs(vectors).max(axis=1) / 127
+    # A vector may be nothing next to others, as far as double precision goes.
+    scale = np.maximum(np.abs(vectors).max(axis=1), 1e-300) / 127
     codes = np.rint(vectors / scale[:, None]).astype(np.int8)
     rounded = codes * scale[:, None]
     length = lambda x: np.sqrt((x * x).sum(axis=1))
@@ -73,8 +86,10 @@ def _rounded(vectors: np.ndarray):
 
 def nearest_in_block(query_ids, queries, ids, vectors, nearest: int = NEAREST) -> list[list[tuple[float, int]]]:
     """For each query its nearest (distance, id) pairs among ``vectors`` but those with its own id, nearest first."""
-    codes, scale, size, rounded_size, error = _rounded(queries)
-    codes_2, scale_2, size_2, rounded_size_2, error_2 = _rounded(vectors)
+    # Squares of very large numbers would overflow, so the bounds are those of smaller vectors.
+    unit = _power(max(np.abs(queries).max(), np.abs(vectors).max()))
+    codes, scale, size, rounded_size, error = _rounded(queries / unit)
+    codes_2, scale_2, size_2, rounded_size_2, error_2 = _rounded(vectors / unit)
     # Sums of products of 8-bit numbers are whole; up to 2**24 single precision holds them exactly.
     kind = np.float32 if queries.shape[1] * 127**2 < 1 << 24 else np.float64
     product = (codes.astype(kind) @ codes_2.astype(kind).T) * scale[:, None] * scale_2
@@ -95,7 +110,9 @@ def nearest_in_block(query_ids, queries, ids, vectors, nearest: int = NEAREST) -
     for start in range(0, len(row), PAIRS):
         part = slice(start, start + PAIRS)
         apart = queries[row[part]] - vectors[column[part]]
-        distance[part] = np.sqrt((apart * apart).sum(axis=1))
+        unit = _power(np.abs(apart).max(axis=1, initial=0))
+        apart /= unit[:, None]
+        distance[part] = np.sqrt((apart * apart).sum(axis=1)) * unit
     order = np.lexsort((ids[column], distance, row))
     bounds = np.searchsorted(row[order], np.arange(len(queries) + 1))
     chosen = [order[a : min(b, a + nearest)] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -119,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
     candidates = checkpointed(_blocks(single, CANDIDATES))
     queries = _blocks(single.where(is_query), QUERIES)
     # Blocks of candidates are dealt to lots, and every block of queries goes to every lot.
-    lots = max(1, candidates.count())
+    lots = lots_of(candidates.count(), vectors.sparkSession.sparkContext.defaultParallelism)
     candidates = candidates.withColumn("lot", F.pmod("block", F.lit(lots)))
     queries = queries.select(
         "dimension", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),

@@ -129,8 +129,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     keyed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "keys", url_keys(F.col("host"), F.col("path"), labels, folders)
     ).withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key)))
-    cascades = {verdict: _cascade(keyed, [r for r in rules if r.verdict == verdict]) for verdict in {r.verdict for r in rules}}
-    verdicts = sorted(cascades)
+    verdicts = sorted({r.verdict for r in rules})
+    cascades = dict(zip(verdicts, _cascades(keyed, [[r for r in rules if r.verdict == verdict] for verdict in verdicts])))
 
     def judge(batches):
         for batch in batches:
@@ -157,21 +157,31 @@ def filter_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     return keyed.mapInArrow(judge, f"page_id {id_type}, host string, path string, rule string, verdict string")
 
 
-def _cascade(keyed: DataFrame, rules: list[Rule]) -> list[BloomFilter]:
-    """Filters that tell the rules from all other keys of the corpus."""
-    spark = keyed.sparkSession
-    listed = spark.createDataFrame([(r.key,) for r in rules], "key string").withColumn("hash", F.xxhash64("key"))
-    hashes = np.array([row["hash"] for row in listed.collect()], np.int64).view(np.uint64)
+def _cascades(keyed: DataFrame, lists: list[list[Rule]]) -> list[list[BloomFilter]]:
+    """For each list of rules the filters that tell them from all other keys of the corpus, which is read twice for all."""
+    if not lists:
+        return []
+    rows = [(number, rule.key) for number, rules in enumerate(lists) for rule in rules]
+    listed = keyed.sparkSession.createDataFrame(rows, "list int, key string").withColumn("hash", F.xxhash64("key"))
+
+    def hashes_of(found) -> list[np.ndarray]:
+        by_list = [[] for _ in lists]
+        for row in found.select("list", "hash").collect():
+            by_list[row["list"]].append(row["hash"])
+        return [np.array(hashes, np.int64).view(np.uint64) for hashes in by_list]
+
+    hashes = hashes_of(listed)
     n_keys = keyed.agg(F.sum(F.size("keys"))).first()[0] or 0
-    bits_each = BITS + math.ceil(math.log2(max(1, n_keys / len(rules))) / math.log(2))
-    first = BloomFilter(hashes, bits_each, salt=0)
+    firsts = [BloomFilter(own, BITS + math.ceil(math.log2(max(1, n_keys / len(own))) / math.log(2)), salt=0) for own in hashes]
 
     def passing(batches):
         for batch in batches:
-            found = first.holds(batch["hash"].to_numpy(zero_copy_only=False).view(np.uint64))
-            yield batch.filter(pa.array(found))
+            values = batch["hash"].to_numpy(zero_copy_only=False).view(np.uint64)
+            for number, first in enumerate(firsts):
+                found = batch.filter(pa.array(first.holds(values)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number, np.int32)), *found.columns], names=["list", "key", "hash"])
 
     keys = keyed.select(F.explode(F.arrays_zip("keys", "hashes")).alias("k")).select(F.col("k.keys").alias("key"), F.col("k.hashes").alias("hash"))
-    passed = keys.mapInArrow(passing, "key string, hash bigint").distinct()
-    mistakes = passed.join(listed, "key", "left_anti").select("hash").distinct().collect()
-    return deepened([first], hashes, np.array([row["hash"] for row in mistakes], np.int64).view(np.uint64))
+    passed = keys.mapInArrow(passing, "list int, key string, hash bigint").distinct()
+    mistakes = hashes_of(passed.join(listed, ["list", "key"], "left_anti").select("list", "hash").distinct())
+    return [deepened([first], own, wrong) for first, own, wrong in zip(firsts, hashes, mistakes)]

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,3 +37,24 @@ def test_few_and_no_vectors(spark):
     found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in sorted(found)] == [(0, 1, 2, 0.0), (0, 2, 1, 1.0)]
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize("size", [1e155, 1e300, 1e-200, 1.0])
+def test_vectors_of_any_size(spark, size):
+    rng = np.random.default_rng(4)
+    found = rng.normal(size=(40, 3)) * size
+    rows = [(i, v.tolist()) for i, v in enumerate(found)] + [(100, [1.0, 2.0, 3.0]), (101, [1.0, 2.0, 3.5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    nearest = {}
+    for r in neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 5).orderBy("query_id", "rank").collect():
+        nearest.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for query in (0, 20, 100):
+        apart = sorted((math.hypot(*(a - b for a, b in zip(dict(rows)[query], v))), i) for i, v in rows if i != query)[:5]
+        assert [i for i, _ in nearest[query]] == [i for _, i in apart]
+        assert [d for _, d in nearest[query]] == pytest.approx([d for d, _ in apart], rel=1e-12)
+
+
+def test_queries_are_sent_to_few_lots():
+    for blocks in (1, 7, 100, 10_000, 1_000_000):
+        lots = neighbours.lots_of(blocks, 8)
+        assert lots <= max(32, blocks / neighbours.LOT_BLOCKS + 1) and lots >= min(blocks, 32)
