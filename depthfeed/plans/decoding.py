@@ -18,6 +18,9 @@ from depthfeed.operators import messages, packets
 from depthfeed.sources import blocks as block_scan
 from depthfeed.sources import captures
 
+#: A table of frames is split at row groups of so many, so that one long capture is enough work for many tasks.
+ROW_GROUP_FRAMES = 1 << 13
+
 
 @dataclass
 class CaptureDecode:
@@ -39,7 +42,8 @@ class CaptureDecode:
         Its files can be split, so every later step runs in as many tasks as there are, whatever the captures' sizes.
         """
         rows = block_scan.frame_rows(self.blocks)
-        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        writer = rows.write.mode("overwrite").option("compression", "zstd")
+        writer.option("parquet.block.row.count.limit", str(ROW_GROUP_FRAMES)).parquet(path)
         return KeptDecode(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     @cached_property

@@ -162,6 +162,13 @@ def symbol_archive(spark: SparkSession, folder: str) -> DataFrame:
     return symbols.symbols_held(symbols.read_symbol_archive(spark, f"{run}/messages"))
 
 
+def symbol_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, trades and shares per day and symbol, added up from what each published capture brought."""
+    root = workspace.run_dir(spark, "totals")
+    versions.publish_landed(tables.capture_files(spark, folder), root)
+    return versions.symbol_totals(spark, root)
+
+
 # Long recordings.
 
 def convert_recordings(spark: SparkSession, folder: str) -> DataFrame:

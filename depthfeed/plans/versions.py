@@ -7,6 +7,7 @@ run. So a message is stored once, however many versions hold it, and a
 publication that ends early leaves nothing that a reader would see.
 
 * ``<root>/messages/publication=P/run_date=R/trade_date=D`` - messages
+* ``<root>/totals/publication=P`` - what each capture adds to its symbols' totals
 * ``<root>/captures/publication=P`` - one record for each capture of P
 * ``<root>/choices/choice=C`` - versions that were made current by hand
 """
@@ -29,9 +30,19 @@ RECORD_DDL = (
     "path string, trade_date date, modification_time timestamp_ntz, length bigint, run_date date, row_count bigint, "
     "scan_status string, recorded_at timestamp_ntz, publication string"
 )
+TOTAL_DDL = (
+    "trade_date date, source_file string, symbol string, messages bigint, trades bigint, shares bigint, publication string"
+)
 CHOICE_DDL = "trade_date date, version int, recorded_at timestamp_ntz, choice string"
 
 
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    """All messages of all publications, also while there are none."""
+    columns = [field for field in MESSAGE_SCHEMA.fields if field.name != "trade_date"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
+    return read_output(spark, f"{root}/messages", f"{schema}, publication string, run_date date, trade_date date")
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     """Records of readable captures, each with the run that took it in and the one that replaced it."""
     run = F.struct("run_date", "recorded_at", "publication")
@@ -60,6 +71,11 @@ def publish_landed(files: DataFrame, root: str) -> DataFrame:
         decode = CaptureDecode(new).kept(workspace.run_dir(spark, "frames"))
         messages = decode.messages.join(landed.select(F.col("path").alias("source_file"), "run_date"), "source_file")
         convert.message_writer(messages, "static").partitionBy("run_date", "trade_date").parquet(f"{root}/messages/publication={publication}")
+        # Totals are added up from what each capture brought, so a later publication has no need to read these messages.
+        shares = F.when(F.col("msg_type") == "trade_report", F.col("size"))
+        _stored(spark, root).where(F.col("publication") == publication).groupBy("trade_date", "source_file", "symbol").agg(
+            F.count("*").alias("messages"), F.count(shares).alias("trades"), F.coalesce(F.sum(shares), F.lit(0)).alias("shares")
+        ).write.parquet(f"{root}/totals/publication={publication}")
         found = decode.summary.select("path", "trade_date", F.col("decoded").alias("row_count"), "scan_status").join(landed, "path")
         # One file, which appears when it is complete: from then on readers see the new versions.
         found.withColumn("recorded_at", F.lit(datetime.datetime.now()).cast("timestamp_ntz")).coalesce(1).write.parquet(
@@ -110,14 +126,26 @@ def make_current(spark: SparkSession, root: str, trade_date: str, version: int)
     choice.coalesce(1).write.parquet(f"{root}/choices/choice={uuid.uuid4().hex}")
 
 
-def read_messages(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
-    """The messages of the current version of each day, or of the ``wanted`` ones (trade_date, version)."""
+def _held(spark: SparkSession, root: str, wanted: DataFrame | None) -> DataFrame:
+    """Which captures of which publication the current or ``wanted`` versions hold: publication, trade_date, source_file."""
     if wanted is None:
         wanted = versions(spark, root).where("is_current")
     picked = _all_versions(spark, root).join(wanted.select("trade_date", "version"), ["trade_date", "version"], "left_semi")
     held = _records(spark, root).alias("r").join(picked.select("trade_date", F.col("run").alias("at")), "trade_date")
-    held = held.where("run <= at and (until is null or until > at)").select("publication", "trade_date", F.col("path").alias("source_file"))
-    columns = [field for field in MESSAGE_SCHEMA.fields if field.name != "trade_date"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
-    stored = read_output(spark, f"{root}/messages", f"{schema}, publication string, run_date date, trade_date date")
-    return stored.join(held, ["publication", "trade_date", "source_file"], "left_semi").select(*MESSAGE_SCHEMA.names)
+    return held.where("run <= at and (until is null or until > at)").select("publication", "trade_date", F.col("path").alias("source_file"))
+
+
+def symbol_totals(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Messages, trades and shares per trade_date and symbol, in the current or ``wanted`` versions.
+
+    The totals are kept up to date: a publication adds those of its captures
+    and takes back those of captures that it replaced. No messages are read.
+    """
+    totals = read_output(spark, f"{root}/totals", TOTAL_DDL)
+    held = totals.join(_held(spark, root, wanted), ["publication", "trade_date", "source_file"], "left_semi")
+    return held.groupBy("trade_date", "symbol").agg(*[F.sum(name).alias(name) for name in ("messages", "trades", "shares")])
+
+
+def read_messages(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The messages of the current version of each day, or of the ``wanted`` ones (trade_date, version)."""
+    return _stored(spark, root).join(_held(spark, root, wanted), ["publication", "trade_date", "source_file"], "left_semi").select(*MESSAGE_SCHEMA.names)
