@@ -25,7 +25,7 @@ def validate_captures(files: DataFrame) -> DataFrame:
         .when(captures.is_capture(path), F.lit("capture"))
         .otherwise(F.lit("other"))
     )
-    source = files.select(path, captures.name_date(path).alias("trade_date"), "content")
+    source = files.select(path, captures.name_date(path).alias("trade_date"), "uri" if "uri" in files.columns else "content")
     status = block_scan.summarise_captures(source, messages=False)
     checked = status.select(
         "path", kind.alias("kind"), "trade_date", F.col("scan_status").alias("health"), "error"
@@ -94,18 +94,12 @@ WHERE name LIKE '%.pcap.gz' AND regexp_matches(name, '^[0-9]{8}')
 def duplicate_capture_content(files: DataFrame) -> DataFrame:
     """Rows whose bytes equal another row's: path, copies, first_path.
 
-    Content is read once to compute a digest (length, SHA-256 and a 64-bit
-    hash) per file; the digests, one small row per file, are checkpointed and
-    then grouped. Empty files share one digest, so they count as copies of
-    each other.
+    Content is read once to compute a digest (length and SHA-256) per file; the
+    digests, one small row per file, are checkpointed and then grouped. Empty
+    files share one digest, so they count as copies of each other.
     """
-    digests = files.select(
-        "path",
-        F.col("length"),
-        F.sha2(F.col("content"), 256).alias("sha"),
-        F.xxhash64("content").alias("xx"),
-    ).checkpoint()
-    key = ["length", "sha", "xx"]
+    digests = block_scan.content_digests(files).checkpoint()
+    key = ["length", "sha"]
     groups = digests.groupBy(*key).agg(
         F.count("*").alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") > 1)

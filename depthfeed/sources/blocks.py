@@ -22,9 +22,14 @@ def _alone(located: DataFrame, *keys: str) -> DataFrame:
     return located.repartitionByRange(max(1, located.count()), *keys)
 
 
+def _surveyed(captures: DataFrame) -> DataFrame:
+    """The segments of captures that tasks open themselves, and a status row for each capture."""
+    return _alone(captures, "path").mapInArrow(pcapng.survey_arrow_batches, pcapng.SEGMENT_DDL)
+
+
 def _scan_located(captures: DataFrame) -> DataFrame:
     """Blocks of captures that tasks open themselves: surveyed by a task each, then cut by a task for each segment."""
-    surveys = _alone(captures, "path").mapInArrow(pcapng.survey_arrow_batches, pcapng.SEGMENT_DDL)
+    surveys = _surveyed(captures)
     if not captures.isStreaming:
         workspace.shared_dir(captures.sparkSession)
         surveys = surveys.checkpoint()
@@ -72,8 +77,11 @@ def summarise_captures(captures: DataFrame, messages: bool = True) -> DataFrame:
     unknown_messages, short_messages, decoded. With ``messages=False`` only the
     status is found out and all counts are 0.
     """
+    if "uri" in captures.columns and messages:
+        return summarise_frames(frame_rows(scan_blocks(captures)))
     if "uri" in captures.columns:
-        return summarise_frames(frame_rows(scan_blocks(captures) if messages else scan_blocks(captures).where("scan_status is not null")))
+        nothing = [F.lit(0).cast("bigint").alias(name) for name in pcapng.COUNTS]
+        return _surveyed(captures).where("scan_status is not null").select("path", "trade_date", "scan_status", "error", *nothing)
     return captures.mapInArrow(lambda batches: pcapng.summarise_arrow_batches(batches, messages), pcapng.SUMMARY_DDL)
 
 
@@ -94,6 +102,13 @@ def summarise_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+def content_digests(files: DataFrame) -> DataFrame:
+    """The SHA-256 of each file's bytes: path, length, sha. ``files`` has content, or uri for files of any size."""
+    if "uri" in files.columns:
+        return _alone(files.select("path", "uri"), "path").mapInArrow(pcapng.digest_arrow_batches, "path string, length bigint, sha string")
+    return files.select("path", F.length("content").cast("bigint").alias("length"), F.sha2("content", 256).alias("sha"))
+
+
 def block_rows(blocks: DataFrame) -> DataFrame:
     """The blocks themselves, without the status rows."""
     return blocks.where(F.col("scan_status").isNull())

@@ -22,6 +22,7 @@ caught: they fail the task so that Spark retries it.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import zlib
 from collections import Counter
@@ -338,6 +339,17 @@ def survey_arrow_batches(batches):
             yield batch_of([*rows, (path, day, uri, None, None, total, None, found.status, error)], SEGMENT_SCHEMA)
 
 
+def digest_arrow_batches(batches):
+    """mapInArrow body: files by location in (path, uri), their length and SHA-256 out."""
+    for batch in batches:
+        for path, uri in zip(batch["path"].to_pylist(), batch["uri"].to_pylist()):
+            digest, length = hashlib.sha256(), 0
+            for chunk in file_chunks(uri):
+                digest.update(chunk)
+                length += len(chunk)
+            yield pa.RecordBatch.from_pydict({"path": [path], "length": [length], "sha": [digest.hexdigest()]})
+
+
 def cut_arrow_batches(batches):
     """mapInArrow body: segments in, their blocks out."""
 

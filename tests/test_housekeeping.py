@@ -11,6 +11,7 @@ import pytest
 import bruteforce
 from depthfeed.plans import housekeeping
 from depthfeed.sources import tables
+from made_captures import capture, listing, packet, system_event
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -35,3 +36,15 @@ def test_validate_and_quarantine(spark, data_dir, scale):
     quarantined = {r["path"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert set(quarantined) == {p for p, v in want.items() if v[2]}
     assert all(reason for reason in quarantined.values())
+
+
+def test_files_are_checked_by_location(spark, tmp_path):
+    """A listing with locations gives what one with the bytes gives, for files of any kind."""
+    good = capture(packet(system_event(1)))
+    files = {"20240102_a.pcap.gz": good, "20240103_a.pcap.gz": good, "20240104_a.pcap.gz": good[:-9], "20240105_a.part": good, "notes.txt": b"", "b.txt": b"", "c.txt": b"c"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    located = spark.createDataFrame([(name, (tmp_path / name).as_uri()) for name in files], "path string, uri string")
+    for job in (housekeeping.validate_captures, housekeeping.duplicate_capture_content):
+        found, expected = (sorted(map(repr, job(table).collect())) for table in (located, listing(spark, files)))
+        assert found == expected and found
