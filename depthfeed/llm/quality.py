@@ -120,12 +120,15 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, learn: Column) -> Model:
     """A model of ``labels.quality`` from labelled documents where ``learn`` (an expression over doc_id) holds.
 
-    An id with several labels has the lowest. Labels other than 0 and 1 are left out.
+    An id with several labels has the lowest, one with several texts is learned
+    from one of them, whatever the order of the rows. Labels other than 0 and 1
+    are left out.
     """
     known = labels.where(F.col("quality").isin(0, 1) & learn).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     # At most TRAINING_ROWS ids, so they can go to every task.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = found.groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
 
     def featured(batches):
         for batch in words.slices(batches):
