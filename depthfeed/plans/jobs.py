@@ -444,13 +444,12 @@ def order_book_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, folder: str, *kinds: int, breaks: bool = True) -> DataFrame:
-    workspace.shared_dir(spark)
     events = messages.book_events(_decode(spark, folder).raw)
     return book.best_quotes(events if breaks else events.where("is_trade_break is not true"), kinds)
 
 
 def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return book.quote_spread_stats(_quotes(spark, folder, replay.DEPTH_UPDATE))
+    return book.quote_spread_stats(messages.book_events(_decode(spark, folder).raw))
 
 
 def trades_asof_top_of_book(spark: SparkSession, folder: str) -> DataFrame:
