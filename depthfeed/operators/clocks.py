@@ -38,6 +38,29 @@ def lower_hull(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return hull
 
 
+def possible_corners(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
+    """The points without most of those that are no corner of the lower edge.
+
+    A point above the line between two others is none. All points are held
+    against their neighbours at once, and those that stay again, while many go.
+    """
+    order = np.lexsort((y, x))
+    x, y = x[order], y[order]
+    # Differences must fit into 64 bits; such points are left to the exact search.
+    if any(int(v.max(initial=0)) - int(v.min(initial=0)) >= 1 << 62 for v in (x, y)):
+        return list(zip(x.tolist(), y.tolist()))
+    while len(x) > 2:
+        dx, dy = np.diff(x).astype(np.float64), np.diff(y).astype(np.float64)
+        before, after = dy[:-1] * dx[1:], dy[1:] * dx[:-1]
+        # Products are rounded, so a point on the line or just above it stays.
+        stays = np.ones(len(x), bool)
+        stays[1:-1] = before - after <= 1e-12 * (np.abs(before) + np.abs(after))
+        x, y = x[stays], y[stays]
+        if stays.mean() > 0.9:
+            break
+    return list(zip(x.tolist(), y.tolist()))
+
+
 def highest_line(hull: list[tuple[int, int]], at: int) -> tuple[float, float]:
     """Height at ``at`` and slope of the highest line there that passes above no point; of several, the flattest."""
     slopes = [Fraction(y1 - y0, x1 - x0) for (x0, y0), (x1, y1) in zip(hull, hull[1:])]
@@ -90,7 +113,7 @@ def recorder_clocks(delays: DataFrame) -> DataFrame:
             for i, path in enumerate(paths.dictionary.to_pylist()):
                 own = np.flatnonzero(code == i)
                 day, n, hull = kept.get(path) or (batch["trade_date"][int(own[0])].as_py(), 0, [])
-                kept[path] = day, n + len(own), lower_hull(hull + list(zip(sent[own].tolist(), delay[own].tolist())))
+                kept[path] = day, n + len(own), lower_hull(hull + possible_corners(sent[own], delay[own]))
         rows = [(path, day, n if i == 0 else 0, *point) for path, (day, n, hull) in kept.items() for i, point in enumerate(hull)]
         types = [pa.string(), pa.date32(), pa.int64(), pa.int64(), pa.int64()]
         columns = zip(*rows) if rows else [()] * 5
