@@ -17,8 +17,8 @@ from depthfeed.plans import convert
 from depthfeed.plans.ledger import read_output
 
 ROW_GROUP_ROWS = 50_000
-#: Messages of a file, about; a day with fewer has one or two files.
-FILE_ROWS = 20_000_000
+#: Messages of a file, about; a day with fewer has one or two files. One task sorts a file's messages in memory.
+FILE_ROWS = 4_000_000
 
 
 def write_symbol_archive(messages: DataFrame, root: str, file_rows: int = FILE_ROWS) -> None:
