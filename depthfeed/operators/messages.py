symbol_archive: sort messages before they are decoded

Symptom: Writing the archive spilled to disk, because each task sorted up to 4 million rows of 37 columns, most of them null.
Evidence: On 0.11 GB of captures the sort spilled 116 MB and took up to 940 MB in a task; finding the ranges of the files decoded every message once more.
Fix: Messages are dealt and sorted undecoded, with only their symbol read, and decoded as they are written. A file holds about 2 million messages instead of 4 million, so that its sort fits in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2636 -> 1868 s, shuffle 2.56 -> 2.18 GB, spill 1.42 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 82 -> 53 s, peak JVM execution memory of a task 1208 -> 470 MB; at 6 GB of input CPU 14563 -> 9273 s, shuffle 15.25 -> 12.71 GB, spill 8.51 -> 0.00 GB, read 26.03 -> 26.03 GB, longest task 105 -> 56 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 2517 -> 1854 s, shuffle 2.56 -> 2.18 GB, spill 1.42 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 79 -> 57 s, peak JVM execution memory of a task 1208 -> 436 MB.

@@ -186,6 +186,11 @@ def lineage() -> list[Column]:
     ]
 
 
+def with_symbol(raw: DataFrame) -> DataFrame:
+    """Valid messages, still undecoded, with their symbol: for jobs that sort them before ``decode_messages``."""
+    return valid_messages(raw).select(*raw.columns, column_expr("symbol"))
+
+
 def decode_messages(raw: DataFrame, *before: Column) -> DataFrame:
     """All valid messages in the flat 33-column table, then the lineage columns.
 

@@ -172,7 +172,8 @@ def versioned_days(spark: SparkSession, folder: str) -> DataFrame:
 def symbol_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What a message table made for looking up single symbols holds of each."""
     run = workspace.run_dir(spark, "symbols")
-    symbols.write_symbol_archive(_decode(spark, folder).kept(f"{run}/frames").messages, f"{run}/messages")
+    raw = _decode(spark, folder).kept(f"{run}/frames").raw
+    symbols.write_symbol_archive(messages.with_symbol(raw), f"{run}/messages", decode=messages.decode_messages)
     return symbols.symbols_held(symbols.read_symbol_archive(spark, f"{run}/messages"))
 
 

@@ -9,6 +9,8 @@ range holds the symbol only by chance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,30 @@ from depthfeed.plans.ledger import read_output
 
 ROW_GROUP_ROWS = 50_000
 #: Messages of a file, about; a day with fewer has one or two files. One task sorts a file's messages in memory.
-FILE_ROWS = 4_000_000
+FILE_ROWS = 2_000_000
+
 
+def in_symbol_order(messages: DataFrame, file_rows: int = FILE_ROWS) -> DataFrame:
+    """``messages`` in partitions of about ``file_rows``, each in the order of days and symbols.
 
-def write_symbol_archive(messages: DataFrame, root: str, file_rows: int = FILE_ROWS) -> None:
-    """Replace the table at ``root`` with ``messages``, which are read three times: keep what they are decoded from."""
+    They are rows of the message table, or those of ``messages.with_symbol``, which take less than half the memory.
+    """
     files = max(1, -(-messages.count() // file_rows))
-    order = ["trade_date", "symbol", "source_file", "block_no", "msg_no"]
+    order = ["trade_date", "symbol", "source_file" if "source_file" in messages.columns else "path", "block_no", "msg_no"]
     # All of the order counts for the cut, so that a symbol with very many messages is spread as well.
-    dealt = messages.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return messages.repartitionByRange(files, *order).sortWithinPartitions(*order)
+
+
+def write_symbol_archive(
+    messages: DataFrame, root: str, file_rows: int = FILE_ROWS, decode: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Replace the table at ``root`` with ``messages``, which are read three times: keep what they are decoded from.
+
+    With ``decode``, messages come undecoded, as ``messages.with_symbol`` gives them, and are decoded once they are sorted.
+    """
+    dealt = in_symbol_order(messages, file_rows)
     (
-        convert.message_writer(dealt, "static").option("parquet.block.row.count.limit", str(ROW_GROUP_ROWS))
+        convert.message_writer(decode(dealt) if decode else dealt, "static").option("parquet.block.row.count.limit", str(ROW_GROUP_ROWS))
         .option("parquet.bloom.filter.enabled#symbol", "true").option("parquet.bloom.filter.expected.ndv#symbol", "10000")
         .partitionBy("trade_date").parquet(root)
     )

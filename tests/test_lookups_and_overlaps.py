@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce
-from depthfeed.operators import sessions
-from depthfeed.plans import jobs, symbol_archive
+from depthfeed.operators import messages, sessions
+from depthfeed.plans import convert, jobs, symbol_archive
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import tables
 from made_captures import capture, listing, packet, trade
@@ -45,11 +45,11 @@ def test_a_lookup_reads_little(spark, tmp_path, monkeypatch):
     names = [f"S{i:03}" for i in range(200)]
     packets = [packet(*[trade(i, name, 1) for name in names], *[trade(i, "S100", 2)] * 100) for i in range(40)]
     files = listing(spark, {f"x/2024010{day}_a.pcap.gz": capture(*packets) for day in (2, 3)})
-    messages = CaptureDecode(files).kept(f"{tmp_path}/frames").messages
+    decoded = CaptureDecode(files).kept(f"{tmp_path}/frames").messages
     for _ in range(2):
-        symbol_archive.write_symbol_archive(messages, f"{tmp_path}/out", file_rows=5_000)
+        symbol_archive.write_symbol_archive(decoded, f"{tmp_path}/out", file_rows=5_000)
     history = symbol_archive.symbol_history(spark, f"{tmp_path}/out", "S042")
-    assert history.count() == 80 and sorted(history.columns) == sorted(messages.columns)
+    assert history.count() == 80 and sorted(history.columns) == sorted(decoded.columns)
     groups = touched = 0
     for day in (2, 3):
         parts = glob.glob(f"{tmp_path}/out/trade_date=2024-01-0{day}/*.parquet")
@@ -63,6 +63,26 @@ def test_a_lookup_reads_little(spark, tmp_path, monkeypatch):
     assert groups >= 200 and touched <= 4
 
 
+def test_the_archive_sorts_messages_before_it_decodes_them(spark, case, monkeypatch):
+    folder, _ = case
+    written, writer = [], convert.message_writer
+    monkeypatch.setattr(convert, "message_writer", lambda rows, mode: written.append(rows) or writer(rows, mode))
+    jobs.symbol_archive(spark, folder)
+    plan = written[-1]._jdf.queryExecution().executedPlan().toString()
+    # A plan lists later steps first.
+    assert "lower_auction_collar" in plan and "lower_auction_collar" not in plan.split("Sort [")[1]
+
+
+def test_messages_decoded_after_the_sort_are_those_decoded_before(spark, tmp_path):
+    # Captures made up for the test: one twice, one without messages, and messages without a symbol or of a type unknown.
+    day = capture(packet(trade(1, "AB", 1), trade(2, "", 2)), packet(trade(1, "AB", 1)), packet(b"?" + bytes(40)))
+    decode = CaptureDecode(listing(spark, {"x/20240102_a.pcap.gz": day, "y/20240102_a.pcap.gz": day, "x/20240103_a.pcap.gz": capture()}))
+    symbol_archive.write_symbol_archive(decode.messages, f"{tmp_path}/before")
+    symbol_archive.write_symbol_archive(messages.with_symbol(decode.raw), f"{tmp_path}/after", decode=messages.decode_messages)
+    before, after = (Counter(map(tuple, symbol_archive.read_symbol_archive(spark, f"{tmp_path}/{name}").collect())) for name in ("before", "after"))
+    assert before == after and before.total() == 6
+
+
 def test_overlapping_captures(spark, case):
     folder, files = case
     packets = {}
