trades_during_halts: decode the captures once

Symptom: The job inflated and walked every capture three times, once for the halts and twice for the trades.
Evidence: On 0.11 GB of captures the plan had three scans of 152 captures each, and these took nearly all of the time.
Fix: One pass finds the status messages and trade reports and checkpoints them undecoded; halts and trades are both read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1764 -> 954 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.05 GB, longest task 64 -> 63 s, peak JVM execution memory of a task 316 -> 316 MB; at 6 GB of input CPU 10960 -> 4788 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 6.30 GB, longest task 70 -> 61 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1944 -> 905 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.05 GB, longest task 94 -> 55 s, peak JVM execution memory of a task 316 -> 316 MB.

@@ -14,7 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depthfeed.functions.layouts import TYPE_CODES
 from depthfeed.operators import messages, packets
+from depthfeed.plans import workspace
 from depthfeed.sources import blocks as block_scan
 from depthfeed.sources import captures
 
@@ -46,6 +48,15 @@ class CaptureDecode:
         writer.option("parquet.block.row.count.limit", str(ROW_GROUP_FRAMES)).parquet(path)
         return KeptDecode(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
+    def kept_messages(self, *names: str) -> KeptMessages:
+        """The messages of the named types, still raw, found in one pass over the captures and checkpointed.
+
+        For jobs that use several projections, each of which would otherwise inflate and walk all captures again.
+        """
+        workspace.shared_dir(self.files.sparkSession)
+        codes = [TYPE_CODES[name] for name in names]
+        return KeptMessages(self.raw.where(F.col("type_code").isin(codes)).checkpoint())
+
     @cached_property
     def feed_frames(self) -> DataFrame:
         return packets.filter_feed_packets(self.packets)
@@ -87,3 +98,11 @@ class KeptDecode(CaptureDecode):
     def summary(self) -> DataFrame:
         """Per capture: its status, and what each rule of the decode kept and dropped."""
         return block_scan.summarise_frames(self.files)
+
+
+class KeptMessages(CaptureDecode):
+    """The chain from a table of raw messages on."""
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self.files

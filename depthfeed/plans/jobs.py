@@ -488,7 +488,7 @@ def halt_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def trades_during_halts(spark: SparkSession, folder: str) -> DataFrame:
     """Trade reports stamped while their symbol was halted, whichever capture recorded the halt."""
-    decode = _decode(spark, folder)
+    decode = _decode(spark, folder).kept_messages("trading_status", "trade_report")
     halts = sessions.halt_intervals(decode.projection("trading_statuses"))
     return sessions.trades_during_halts(decode.trades, halts.withColumn("trade_date", captures.name_date(F.col("source_file"))))
 

@@ -17,7 +17,7 @@ from depthfeed.operators import messages, sessions
 from depthfeed.plans import convert, jobs, symbol_archive
 from depthfeed.plans.decoding import CaptureDecode
 from depthfeed.sources import tables
-from made_captures import capture, listing, packet, trade
+from made_captures import capture, halt, listing, packet, trade
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -141,3 +141,12 @@ def test_trades_during_halts_of_an_archive(spark, case):
             expected.add((r["source_file"], r["block_no"], r["msg_no"], len(over), min(a for a, _ in over), None if None in ends else max(ends)))
     found = jobs.trades_during_halts(spark, folder).select("source_file", "block_no", "msg_no", "halts", "halted_since", "halted_until").collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_trades_during_halts_with_repeated_and_nameless_messages(spark, tmp_path):
+    # Captures made up for the test: one comes twice, one is empty, and one halts the symbol without a name.
+    day = capture(packet(halt(5, "AB"), trade(4, "AB", 1), trade(5, "AB", 1), trade(6, "", 1)), packet(trade(5, "AB", 1)))
+    files = {"x/20240102_a.pcap.gz": day, "y/20240102_a.pcap.gz": day, "x/20240102_b.pcap.gz": capture(packet(halt(1, ""))), "x/20240103_c.pcap.gz": b""}
+    pq.write_table(listing(spark, files).toArrow(), tmp_path / "capture_files.parquet")
+    found = Counter((r["source_file"][0], r["block_no"], r["msg_no"], r["symbol"], r["halts"], r["halted_since"], r["halted_until"]) for r in jobs.trades_during_halts(spark, str(tmp_path)).collect())
+    assert found == Counter((x, *row) for x in "xy" for row in [(1, 2, "AB", 2, 5, None), (1, 3, "", 1, 1, None), (2, 0, "AB", 2, 5, None)])
